@@ -62,3 +62,9 @@ def age_sql(birth: str, as_of: str) -> str:
         f"CAST(year(DATE '{as_of}') - year({birth}) - CASE WHEN month(DATE '{as_of}') * 100 + day(DATE '{as_of}') "
         f"< month({birth}) * 100 + day({birth}) THEN 1 ELSE 0 END AS INTEGER)"
     )
+
+
+def pct_change_sql(new: str, old: str, precision: int = 10) -> str:
+    """``100 * (new - old) / old`` for money, half-up to 2 places; NULL when
+    ``old`` is NULL or 0."""
+    return ratio_sql(f"(({new}) - ({old})) * 100", old, precision=precision)

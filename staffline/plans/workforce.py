@@ -8,7 +8,6 @@ boundaries, so the series costs one scan and one small aggregate.
 
 from __future__ import annotations
 
-import calendar
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,19 +16,11 @@ from pyspark.sql import functions as F
 from staffline.functions.core import DEFAULT_AS_OF, OPEN_DATE, is_active, is_current, is_live, mean_half_up, pct_half_up
 from staffline.functions.sqltext import mean_sql, pct_sql
 from staffline.sources.tables import HRTables
+from staffline.functions.months import month_ends, shift_months
 
 OPEN_SQL = "DATE '9999-12-31'"
 
 
-def shift_months(d: _dt.date, months: int) -> _dt.date:
-    """``d`` moved by whole months, keeping the day of month clamped to the
-    target month's last day."""
-    y, m = divmod(d.month - 1 + months, 12)
-    y += d.year
-    m += 1
-    return _dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
-
-
 def bucket_of(c: Column, bounds: list[_dt.date]) -> Column:
     """Number of ``bounds`` (ascending) that are <= ``c``: 0..len(bounds)."""
     out = F.lit(len(bounds))
@@ -183,17 +174,6 @@ FROM p CROSS JOIN emp GROUP BY p.period, p.s ORDER BY p.s
 EMPLOYEE_TRENDS_SQL = employee_trends_sql()
 
 
-def month_ends(start: str, end: str) -> list[_dt.date]:
-    """Last days of the months ``start`` .. ``end`` (``yyyy-MM``), inclusive."""
-    y, m = (int(x) for x in start.split("-"))
-    ye, me = (int(x) for x in end.split("-"))
-    out = []
-    while (y, m) <= (ye, me):
-        out.append(_dt.date(y, m, calendar.monthrange(y, m)[1]))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def _month_index(c: Column, y0: int, m0: int) -> Column:
     return (F.year(c) - y0) * 12 + F.month(c) - m0
 

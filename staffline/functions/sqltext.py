@@ -68,3 +68,33 @@ def pct_change_sql(new: str, old: str, precision: int = 10) -> str:
     """``100 * (new - old) / old`` for money, half-up to 2 places; NULL when
     ``old`` is NULL or 0."""
     return ratio_sql(f"(({new}) - ({old})) * 100", old, precision=precision)
+
+
+# ------------------------------------------------------- change-request SQL
+
+REQUESTS_SQL = (
+    "(SELECT DISTINCT *, upper(op) AS op_u, "
+    "coalesce((CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT', false) AS is_obj "
+    "FROM change_requests)"
+)
+
+
+def int_sql(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END)"
+
+
+def date_sql(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END)"
+
+
+def amount_sql(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST({x} AS DECIMAL(38,10)) END)"
+
+
+def field_sql(f: str, body: str = "payload") -> str:
+    """Text of body field ``f`` (NULL when absent or null); only for objects."""
+    return f"(CASE WHEN is_obj THEN {body} ->> '$.{f}' END)"
+
+
+def has_sql(f: str, body: str = "payload") -> str:
+    return f"coalesce(CASE WHEN is_obj THEN json_exists({body}, '$.{f}') END, false)"

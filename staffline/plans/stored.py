@@ -30,6 +30,7 @@ from staffline.functions.core import (
 from staffline.functions.sqltext import age_sql, mean_sql, median_sql, pct_change_sql, service_years_sql
 from staffline.operators.ranking import exact_median, ntile_from_position, percent_rank_from_rank, positions
 from staffline.sources.tables import HRTables
+from staffline.sources.versions import new_tag, read_current, write_version
 
 AS_OF_SQL = DEFAULT_AS_OF.isoformat()
 REFRESHED_SQL = "TIMESTAMP '2026-07-01 00:00:00'"
@@ -269,30 +270,19 @@ def build_report(name: str, hr: HRTables, as_of: _dt.date, refreshed_at: _dt.dat
 
 
 def version_tag(refreshed_at: _dt.datetime) -> str:
-    """Folder name of one refresh: the refresh time plus a unique run id, so
-    two runs never write into the same folder."""
-    import uuid
-
-    return refreshed_at.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
+    """Folder name of one refresh: the refresh time plus a unique run id."""
+    return new_tag(refreshed_at)
 
 
 def store(df: DataFrame, root: str, name: str, version: str) -> DataFrame:
-    """Write ``df`` as a new version of stored report ``name`` under ``root``,
-    then point the report at it. Readers follow the pointer, so they see the
-    old version until the new one is complete."""
-    spark = df.sparkSession
-    folder = f"{root.rstrip('/')}/{name}/v={version}"
-    df.write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(name, folder)], "report string, path string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root.rstrip('/')}/{name}/_current")
-    return spark.read.parquet(folder)
+    """Write ``df`` as a new version of stored report ``name`` and read it
+    back; readers keep the previous version until this one is complete."""
+    return df.sparkSession.read.parquet(write_version(df, root, name, version))
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a stored report."""
-    pointer = spark.read.json(f"{root.rstrip('/')}/{name}/_current").first()
-    return spark.read.parquet(pointer["path"])
+    return read_current(spark, root, name)
 
 
 def refresh_reports(

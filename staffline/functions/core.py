@@ -33,8 +33,10 @@ def date_lit(d: _dt.date | str) -> Column:
 
 
 def ts_lit(t: _dt.datetime | str) -> Column:
-    """Literal ``timestamp_ntz``: the tables store wall-clock time without zone."""
-    return F.lit(as_ts(t)).cast("timestamp_ntz")
+    """Literal ``timestamp_ntz``: the tables store wall-clock time without
+    zone, so the literal is written as text and never passes through a time
+    zone conversion."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_ts(t).isoformat(sep=' ')}'")
 
 
 # ---------------------------------------------------------------- row states

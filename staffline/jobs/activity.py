@@ -85,3 +85,16 @@ def approx_pay_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_department_median_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_department_median_pay(load_hr(spark, data_dir))
+
+
+def attrition_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staffline.plans import insights
+
+    return insights.attrition_prediction(load_hr(spark, data_dir))
+
+
+def login_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staffline.plans import insights
+
+    return insights.login_anomaly_detection(_t(spark, data_dir, "login_attempts"),
+                                            _t(spark, data_dir, "performance_metrics"), _t(spark, data_dir, "users"))

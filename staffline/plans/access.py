@@ -8,10 +8,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.core import DEFAULT_AS_TS, ts_lit
+from staffline.operators import scan
 
 LOCK_AFTER = 5
 LOCK_MINUTES = 30
@@ -177,34 +178,31 @@ def login_lockouts(attempts: DataFrame, users: DataFrame) -> DataFrame:
       That holds iff no "not B" success lies after the last X success, which
       is a difference of two running counts.
 
-    Every window shares one partitioning (account) and one order, so there is
-    a single shuffle and sort.
+    The running aggregates are segmented scans over range partitions
+    (:mod:`staffline.operators.scan`), so an account with a tenth of all
+    attempts is spread over many tasks instead of one.
     """
-    rows = account_attempts(attempts, users)
-    w = Window.partitionBy("user_id").orderBy("attempted_at", "id")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    fail = ~F.col("password_ok")
-    ok = F.col("password_ok")
-    s1 = rows.select(
-        "user_id", "username", "is_active", "id", "attempted_at", "password_ok",
-        F.sum(F.when(fail, 1).otherwise(0)).over(upto).alias("fcum"),
-        F.max(F.when(fail, F.col("attempted_at"))).over(before).alias("last_fail"),
-    )
+    key, order = ["user_id"], [F.col("attempted_at").asc(), F.col("id").asc()]
+    fail, ok = ~F.col("password_ok"), F.col("password_ok")
+    s = scan.chunked(account_attempts(attempts, users).select(
+        "user_id", "username", "is_active", "id", "attempted_at", "password_ok"), key, order)
+    s = scan.running(s, key, order, "fcum", "sum", F.when(fail, 1).otherwise(0))
+    s = scan.running(s, key, order, "last_fail", "max", F.when(fail, F.col("attempted_at")), inclusive=False)
     # Failures counted up to the previous success (counts never decrease).
-    s1 = s1.withColumn("prev_ok_fcum", F.coalesce(F.max(F.when(ok, F.col("fcum"))).over(before), F.lit(0)))
+    s = scan.running(s, key, order, "prev_ok_fcum", "max", F.when(ok, F.col("fcum")), inclusive=False)
     lock_live = F.col("last_fail").isNotNull() & (
         F.col("last_fail") + F.expr(f"INTERVAL {LOCK_MINUTES} MINUTES") > F.col("attempted_at")
     )
-    s2 = s1.withColumn("x", ~lock_live).withColumn("b", (F.col("fcum") - F.col("prev_ok_fcum")) < LOCK_AFTER)
-    s2 = s2.withColumn("not_b_cum", F.sum(F.when(ok & ~F.col("x") & ~F.col("b"), 1).otherwise(0)).over(upto))
-    s3 = s2.withColumn("at_last_x", F.coalesce(F.max(F.when(ok & F.col("x"), F.col("not_b_cum"))).over(upto), F.lit(0)))
-    eff = ok & F.col("is_active") & (F.col("x") | (F.col("not_b_cum") == F.col("at_last_x")))
-    s4 = s3.withColumn("eff", eff)
-    s4 = s4.withColumn("eff_fcum_before", F.coalesce(F.max(F.when(F.col("eff"), F.col("fcum"))).over(before), F.lit(0)))
-    lock_event = fail & ((F.col("fcum") - F.col("eff_fcum_before")) >= LOCK_AFTER)
+    s = s.withColumn("x", ~lock_live).withColumn(
+        "b", (F.col("fcum") - F.coalesce(F.col("prev_ok_fcum"), F.lit(0))) < LOCK_AFTER)
+    s = scan.running(s, key, order, "not_b_cum", "sum", F.when(ok & ~F.col("x") & ~F.col("b"), 1).otherwise(0))
+    s = scan.running(s, key, order, "at_last_x", "max", F.when(ok & F.col("x"), F.col("not_b_cum")))
+    eff = ok & F.col("is_active") & (F.col("x") | (F.col("not_b_cum") == F.coalesce(F.col("at_last_x"), F.lit(0))))
+    s = s.withColumn("eff", eff)
+    s = scan.running(s, key, order, "eff_fcum_before", "max", F.when(F.col("eff"), F.col("fcum")), inclusive=False)
+    lock_event = fail & ((F.col("fcum") - F.coalesce(F.col("eff_fcum_before"), F.lit(0))) >= LOCK_AFTER)
     interval = F.expr(f"INTERVAL {LOCK_MINUTES} MINUTES")
-    return s4.groupBy("user_id", "username").agg(
+    return s.groupBy("user_id", "username").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum(F.when(fail, 1).otherwise(0)).alias("failures"),
         (F.max("fcum") - F.coalesce(F.max(F.when(F.col("eff"), F.col("fcum"))), F.lit(0))).alias("failed_login_attempts"),

@@ -98,3 +98,7 @@ def monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.department_transfers(load_hr(spark, data_dir))
+
+
+def pay_equity_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.pay_equity_by_title(load_hr(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.core import DEFAULT_AS_OF, OPEN_DATE, is_active, is_current, is_live, mean_half_up, pct_half_up
-from staffline.functions.sqltext import mean_sql, pct_sql
+from staffline.functions.sqltext import mean_sql, pct_sql, ratio_sql
 from staffline.sources.tables import HRTables
 from staffline.functions.months import month_ends, shift_months
 
@@ -304,3 +304,58 @@ SELECT CAST(year(from_date) AS INTEGER) AS year, from_dept, dept_no AS to_dept,
 FROM s WHERE from_dept IS NOT NULL AND from_dept <> dept_no GROUP BY 1, 2, 3
 """
 
+
+
+# --------------------------------------------------------------- pay equity
+
+def pay_equity_by_title(hr: HRTables) -> DataFrame:
+    """Per current title: active women and men holding it with current pay,
+    their mean and exact median pay, and the gap of the women's mean below the
+    men's as a percentage of the men's mean (NULL unless both are present).
+
+    Rows are (active employee, current title, current pay spell); the exact
+    medians use distributed positions, so a title held by a large share of
+    staff is split across tasks."""
+    from staffline.functions.core import mean_of, ratio_half_up
+    from staffline.operators.ranking import exact_median
+
+    emp = hr.employees.where(is_active() & F.col("gender").isin("F", "M")).select("emp_no", "gender")
+    titles = hr.titles.where(is_current()).select("emp_no", "title")
+    pay = hr.salaries.where(is_current()).select("emp_no", "salary")
+    rows = emp.join(titles, "emp_no").join(pay, "emp_no")
+    stats = rows.groupBy("title").agg(
+        *[F.count(F.when(F.col("gender") == g, 1)).alias(f"{g.lower()}_count") for g in ("F", "M")],
+        *[F.sum(F.when(F.col("gender") == g, F.col("salary"))).alias(f"_t{g}") for g in ("F", "M")],
+    )
+    med = exact_median(rows.select("title", "gender", (F.col("salary") * 100).alias("c")), ["title", "gender"], "c")
+    med = med.groupBy("title").agg(
+        *[F.max(F.when(F.col("gender") == g, F.round(F.col("median"), 0))).alias(f"_m{g}") for g in ("F", "M")]
+    )
+    out = stats.join(med, "title", "left")
+    mean = {g: mean_of(F.col(f"_t{g}"), F.col(f"{g.lower()}_count")) for g in ("F", "M")}
+    medc = {g: (F.col(f"_m{g}").cast("decimal(38,0)") / 100).cast("decimal(16,2)") for g in ("F", "M")}
+    gap = ratio_half_up((mean["M"] - mean["F"]) * 100, mean["M"], precision=12)
+    return out.select(
+        "title", F.col("f_count").cast("long"), F.col("m_count").cast("long"),
+        mean["F"].alias("f_avg_salary"), mean["M"].alias("m_avg_salary"),
+        medc["F"].alias("f_median_salary"), medc["M"].alias("m_median_salary"),
+        F.when(mean["F"].isNotNull() & mean["M"].isNotNull(), gap).alias("gap_pct"),
+    )
+
+
+PAY_EQUITY_BY_TITLE_SQL = f"""
+WITH r AS (SELECT t.title, e.gender, s.salary FROM employees e
+  JOIN titles t ON t.emp_no = e.emp_no AND NOT t.is_deleted AND t.to_date = {OPEN_SQL}
+  JOIN salaries s ON s.emp_no = e.emp_no AND NOT s.is_deleted AND s.to_date = {OPEN_SQL}
+  WHERE NOT e.is_deleted AND e.status = 'Active' AND e.gender IN ('F', 'M')),
+g AS (SELECT title,
+  count(CASE WHEN gender = 'F' THEN 1 END) AS f_count, count(CASE WHEN gender = 'M' THEN 1 END) AS m_count,
+  {mean_sql("CASE WHEN gender = 'F' THEN salary END")} AS f_avg_salary,
+  {mean_sql("CASE WHEN gender = 'M' THEN salary END")} AS m_avg_salary,
+  CAST(round(median(CASE WHEN gender = 'F' THEN CAST(salary * 100 AS DOUBLE) END)) / 100 AS DECIMAL(16,2)) AS f_median_salary,
+  CAST(round(median(CASE WHEN gender = 'M' THEN CAST(salary * 100 AS DOUBLE) END)) / 100 AS DECIMAL(16,2)) AS m_median_salary
+  FROM r GROUP BY title)
+SELECT *, CASE WHEN f_avg_salary IS NULL OR m_avg_salary IS NULL THEN NULL
+  ELSE {ratio_sql('(m_avg_salary - f_avg_salary) * 100', 'm_avg_salary', precision=12)} END AS gap_pct
+FROM g
+"""

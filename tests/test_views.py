@@ -24,6 +24,7 @@ CASES = [
     ("headcount_by_month", workforce.HEADCOUNT_BY_MONTH_SQL, False),
     ("monthly_payroll", workforce.MONTHLY_PAYROLL_SQL, False),
     ("department_transfers", workforce.DEPARTMENT_TRANSFERS_SQL, False),
+    ("pay_equity_by_title", workforce.PAY_EQUITY_BY_TITLE_SQL, False),
 ]
 
 

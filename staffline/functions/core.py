@@ -129,23 +129,6 @@ def round_money(c: Column, scale: int = 2, precision: int = 16) -> Column:
     return F.round(c, scale).cast(f"decimal({precision},{scale})")
 
 
-def median_money(c: Column, scale: int = 2) -> Column:
-    """Exact interpolated median of a money column, as a double in currency
-    units.
-
-    Values are taken in integer cents, so the mean of the two middle values is
-    a half-cent at worst and exactly representable.
-    """
-    return F.median((c * F.lit(10**scale)).cast("double")) / F.lit(float(10**scale))
-
-
-def median_money_rounded(c: Column, scale: int = 2, precision: int = 16) -> Column:
-    """Interpolated median rounded half-up to ``scale`` places."""
-    cents = F.median((c * F.lit(10**scale)).cast("double"))
-    q = F.round(cents, 0).cast("decimal(38,0)")
-    return (q / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
-
-
 # --------------------------------------------------------------------- dates
 
 def days_between(start: Column, end: Column) -> Column:
@@ -174,9 +157,3 @@ def years_of_service(hire: Column, as_of: Column) -> Column:
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     """First name, one space, last name, as stored; NULL if either is NULL."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))
-
-
-def like_contains_ci(c: Column, term: str) -> Column:
-    """Case-insensitive "contains", where ``%`` and ``_`` in ``term`` stay
-    wildcards (the term is wrapped in ``%...%``)."""
-    return F.lower(c).like("%" + term.lower() + "%")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffline.plans.batch import apply_change_batch as apply_batch
 from staffline.plans.batch import write_batch
 from staffline.sources.storage import store_root
-from staffline.sources.tables import HR_TABLE_NAMES, load_hr, read_table
+from staffline.sources.tables import load_hr, read_table
 from staffline.sources.versions import new_tag
 from staffline.streaming import alerts, changes, lockouts
 
@@ -42,7 +42,8 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     q = changes.start_change_stream(spark, data_dir, f"{root}/tables", data_dir, f"{root}/checkpoint",
                                     glob="change_requests.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/tables/batch_summary/*")
+    # One summary per micro-batch; the version folder name tags the batch.
+    return spark.read.parquet(f"{root}/tables/batch_summary").withColumnRenamed("v", "batch_version")
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,3 @@ def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = write_batch(tables, rejects, summary, f"{store_root(spark)}/tables")
     return spark.read.parquet(folders["batch_summary"])
 
-
-__all__ = ["apply_change_batch", "stream_apply_changes", "stream_login_lockouts", "stream_slow_requests",
-           "HR_TABLE_NAMES"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.functions.core import OPEN_DATE, as_date, is_current, is_live
+from staffline.functions.core import as_date, is_current, is_live
 from staffline.operators.relational import lookup_by_key
 from staffline.sources.tables import HRTables
 

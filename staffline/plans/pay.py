@@ -24,7 +24,6 @@ from staffline.functions.core import (
     is_live,
     mean_half_up,
     mean_of,
-    median_money_rounded,
     pct_half_up,
     ratio_half_up,
     years_of_service,

@@ -22,7 +22,6 @@ from staffline.functions.core import (
     is_current,
     is_live,
     mean_half_up,
-    mean_of,
     ratio_half_up,
     ts_lit,
     years_of_service,

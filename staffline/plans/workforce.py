@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffline.functions.core import DEFAULT_AS_OF, OPEN_DATE, is_active, is_current, is_live, mean_half_up, pct_half_up
+from staffline.functions.core import DEFAULT_AS_OF, is_active, is_current, is_live, mean_half_up, pct_half_up
 from staffline.functions.sqltext import mean_sql, pct_sql, ratio_sql
 from staffline.sources.tables import HRTables
 from staffline.functions.months import month_ends, shift_months

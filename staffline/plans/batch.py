@@ -180,17 +180,25 @@ def apply_change_batch(
     accepted_cr = checkpointed(change_requests.join(rejects.select("seq"), "seq", "left_anti"))
     accepted = rq.requests(accepted_cr)
 
-    new_sal = changes.insert_rows(accepted_cr, hr.salaries, as_ts).drop("seq")
+    # The deltas are batch-sized; materializing each once keeps the stored
+    # tables from being rescanned for every output that uses them.
+    new_sal = checkpointed(changes.insert_rows(accepted_cr, hr.salaries, as_ts).drop("seq"))
     new_de = changes.insert_if_absent(accepted_cr, hr.dept_emp).drop("seq")
-    new_emp = _new_employees(accepted, hr.employees, as_ts)
+    new_emp = checkpointed(_new_employees(accepted, hr.employees, as_ts))
     ts = ts_lit(as_ts)
     new_de = new_de.select("*", F.expr("uuid()").alias("uuid"), ts.alias("created_at"), ts.alias("updated_at"),
                            F.lit(1).alias("version"), F.lit(False).alias("is_deleted"))
     top_de = hr.dept_emp.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
     new_de = positions(new_de, [F.col("emp_no").asc(), F.col("dept_no").asc(), F.col("from_date").asc()]).crossJoin(
         F.broadcast(top_de)).withColumn("id", F.col("_m") + F.col("_pos")).drop("_m", "_pos", "_group_n")
-
-    employees = changes.employees_after(accepted_cr, hr.employees).unionByName(new_emp, allowMissingColumns=True)
+    new_de = checkpointed(new_de)
+
+    touched_emp = rq.of(accepted, "employees", ["UPDATE", "DELETE"]).select(
+        rq.record_key_int().alias("emp_no")).where(F.col("emp_no").isNotNull()).distinct()
+    changed_emp = checkpointed(changes.employees_after(
+        accepted_cr, hr.employees.join(touched_emp, "emp_no", "left_semi")))
+    employees = hr.employees.join(touched_emp, "emp_no", "left_anti").unionByName(changed_emp).unionByName(
+        new_emp, allowMissingColumns=True)
     updates = rq.of(accepted, list(UPDATABLE), "UPDATE").where(F.col("body").isNotNull())
     salaries = _patch_table(hr.salaries, "id", updates.where(F.col("target_table") == "salaries"),
                             UPDATABLE["salaries"])
@@ -199,7 +207,7 @@ def apply_change_batch(
     dept_emp = hr.dept_emp
 
     # Terminations close open spells and mark the employee.
-    terms = changes.terminate_employees(accepted_cr, hr)
+    terms = checkpointed(changes.terminate_employees(accepted_cr, hr))
     closes = terms.where(F.col("table_name") != "employees")
     for name in ("dept_emp", "salaries"):
         c = closes.where(F.col("table_name") == name).select(F.col("record_key").cast("long").alias("_id"),
@@ -216,7 +224,7 @@ def apply_change_batch(
         "status", F.when(F.col("_t"), F.lit("Terminated")).otherwise(F.col("status"))).drop("_e", "_t")
 
     # Soft deletes of the other tables (employees are flagged above).
-    flags = changes.soft_delete(accepted_cr, hr, as_ts)
+    flags = checkpointed(changes.soft_delete(accepted_cr, hr, as_ts))
     out = {"employees": employees, "salaries": salaries, "dept_emp": dept_emp, "departments": departments}
     for name in ("salaries", "dept_emp", "departments", "employees"):
         hit = flags.where(F.col("target_table") == name).select(F.col("record_key").alias("_k")).withColumn("_hit", F.lit(True))
@@ -224,7 +232,7 @@ def apply_change_batch(
         out[name] = t.withColumn("is_deleted", F.when(F.col("_hit"), F.lit(True)).otherwise(F.col("is_deleted"))) \
             .withColumn("deleted_at", F.when(F.col("_hit"), ts).otherwise(F.col("deleted_at"))).drop("_k", "_hit")
 
-    stamps = changes.stamp_version(accepted_cr, hr, as_ts)
+    stamps = checkpointed(changes.stamp_version(accepted_cr, hr, as_ts))
     for name in out:
         out[name] = _bump_versions(out[name], KEYS[name], stamps.where(F.col("target_table") == name), as_ts)
     out["salaries"] = out["salaries"].unionByName(new_sal, allowMissingColumns=True)

@@ -102,3 +102,7 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_equity_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.pay_equity_by_title(load_hr(spark, data_dir))
+
+
+def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.manager_spans(load_hr(spark, data_dir))

@@ -35,9 +35,9 @@ def checkpoint_dir(spark) -> str:
     ``spark.checkpoint.dir``. A session without one gets a folder under its
     warehouse directory, which is shared storage on a cluster."""
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"

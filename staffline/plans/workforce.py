@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from staffline.functions.core import DEFAULT_AS_OF, is_active, is_current, is_live, mean_half_up, pct_half_up
 from staffline.functions.sqltext import mean_sql, pct_sql, ratio_sql
-from staffline.sources.tables import HRTables
 from staffline.functions.months import month_ends, shift_months
+from staffline.sources.tables import HRTables
 
 OPEN_SQL = "DATE '9999-12-31'"
 
@@ -359,3 +359,40 @@ SELECT *, CASE WHEN f_avg_salary IS NULL OR m_avg_salary IS NULL THEN NULL
   ELSE {ratio_sql('(m_avg_salary - f_avg_salary) * 100', 'm_avg_salary', precision=12)} END AS gap_pct
 FROM g
 """
+
+
+def manager_spans(hr: HRTables) -> DataFrame:
+    """Per live department: its manager (``manager_emp_no``), whether that
+    names a live active employee, the manager's current department, and the
+    department's distinct current assignees (the manager's span)."""
+    depts = F.broadcast(hr.departments.where(is_live()).select("dept_no", "dept_name", "manager_emp_no"))
+    staff = hr.dept_emp.where(is_current()).groupBy("dept_no").agg(F.count_distinct("emp_no").alias("span"))
+    emp = hr.employees.select(
+        F.col("emp_no").alias("manager_emp_no"), F.concat_ws(" ", "first_name", "last_name").alias("manager_name"),
+        is_active().alias("manager_active"),
+    )
+    home = hr.dept_emp.where(is_current()).groupBy("emp_no").agg(
+        F.min_by("dept_no", F.struct(F.datediff(F.lit(_dt.date(9999, 12, 31)), "from_date"), F.col("dept_no")))
+        .alias("manager_dept_no")
+    ).withColumnRenamed("emp_no", "manager_emp_no")
+    rows = depts.join(staff, "dept_no", "left").join(emp, "manager_emp_no", "left").join(home, "manager_emp_no", "left")
+    return rows.select(
+        "dept_no", "dept_name", "manager_emp_no", "manager_name",
+        F.coalesce(F.col("manager_active"), F.lit(False)).alias("manager_active"),
+        "manager_dept_no", F.coalesce(F.col("span"), F.lit(0)).cast("long").alias("span"),
+    )
+
+
+MANAGER_SPANS_SQL = f"""
+WITH s AS (SELECT dept_no, count(DISTINCT emp_no) AS span FROM dept_emp WHERE NOT is_deleted AND to_date = {OPEN_SQL}
+  GROUP BY dept_no),
+h AS (SELECT emp_no, dept_no FROM (SELECT emp_no, dept_no, row_number() OVER (PARTITION BY emp_no
+  ORDER BY from_date DESC, dept_no) AS rn FROM dept_emp WHERE NOT is_deleted AND to_date = {OPEN_SQL}) WHERE rn = 1)
+SELECT d.dept_no, d.dept_name, d.manager_emp_no,
+  CASE WHEN e.emp_no IS NOT NULL THEN concat_ws(' ', e.first_name, e.last_name) END AS manager_name,
+  coalesce(NOT e.is_deleted AND e.status = 'Active', false) AS manager_active, h.dept_no AS manager_dept_no,
+  CAST(coalesce(s.span, 0) AS BIGINT) AS span
+FROM departments d LEFT JOIN s USING (dept_no) LEFT JOIN employees e ON e.emp_no = d.manager_emp_no
+LEFT JOIN h ON h.emp_no = d.manager_emp_no
+WHERE NOT d.is_deleted
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("monthly_payroll", workforce.MONTHLY_PAYROLL_SQL, False),
     ("department_transfers", workforce.DEPARTMENT_TRANSFERS_SQL, False),
     ("pay_equity_by_title", workforce.PAY_EQUITY_BY_TITLE_SQL, False),
+    ("manager_spans", workforce.MANAGER_SPANS_SQL, False),
 ]
 
 

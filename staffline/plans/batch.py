@@ -93,8 +93,9 @@ def rejections(change_requests: DataFrame, hr: HRTables, as_of: _dt.date) -> Dat
     first = out[0]
     for o in out[1:]:
         first = first.unionByName(o)
-    early = first.distinct()
-    standing = change_requests.join(early.select("seq"), "seq", "left_anti")
+    # The ordered checks below read the standing requests three times.
+    early = checkpointed(first.distinct())
+    standing = checkpointed(change_requests.join(early.select("seq"), "seq", "left_anti"))
     sal = validation.validate_salary_change(standing, hr.salaries).where(~F.col("accepted"))
     ov_s = validation.validate_salary_overlap(standing, hr.salaries).where(~F.col("accepted"))
     ov_d = validation.validate_assignment_overlap(standing, hr.dept_emp).where(~F.col("accepted"))

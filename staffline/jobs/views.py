@@ -106,3 +106,7 @@ def pay_equity_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.manager_spans(load_hr(spark, data_dir))
+
+
+def department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.department_flows(load_hr(spark, data_dir))

@@ -195,13 +195,15 @@ def covered_month_range(spells: DataFrame, start: str, end: str) -> DataFrame:
     return out.where(F.col("_i1") <= F.col("_i2"))
 
 
-def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+def merge_ranges(ranges: DataFrame, keys: list[str], adjacent: bool = False) -> DataFrame:
     """Union the ``[_i1, _i2]`` ranges within each ``keys`` group into
-    disjoint ranges, so a person is counted once per month. Groups are one
-    person's spells (bounded), so the window is cheap."""
+    disjoint ranges, so a person is counted once per month (with
+    ``adjacent``, touching ranges merge too). Groups are one person's spells
+    (bounded), so the window is cheap."""
     w = Window.partitionBy(*keys).orderBy("_i1", "_i2")
     prev_max = F.max("_i2").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = ranges.withColumn("_new", F.when(prev_max.isNull() | (F.col("_i1") > prev_max), 1).otherwise(0))
+    reach = prev_max + 1 if adjacent else prev_max
+    starts = ranges.withColumn("_new", F.when(prev_max.isNull() | (F.col("_i1") > reach), 1).otherwise(0))
     grouped = starts.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy(*keys, "_g").agg(F.min("_i1").alias("_i1"), F.max("_i2").alias("_i2")).drop("_g")
 
@@ -396,3 +398,75 @@ FROM departments d LEFT JOIN s USING (dept_no) LEFT JOIN employees e ON e.emp_no
 LEFT JOIN h ON h.emp_no = d.manager_emp_no
 WHERE NOT d.is_deleted
 """
+
+
+def department_flows(hr: HRTables, start: str = "2016-01", end: str = "2026-06") -> DataFrame:
+    """Per department and month: people in it at the previous and at this
+    month end (live assignment spells of live employees in force on the last
+    day), joiners and leavers between the two, and how many of those came from
+    or went to another department. closing = opening + joiners - leavers."""
+    y, m = (int(x) for x in start.split("-"))
+    before = f"{y - 1}-12" if m == 1 else f"{y}-{m - 1:02d}"
+    months = len(month_ends(before, end))
+    emp = hr.employees.where(is_live()).select("emp_no")
+    spells = hr.dept_emp.where(is_live()).select("emp_no", "dept_no", "from_date", "to_date").join(
+        emp, "emp_no", "left_semi")
+    stays = merge_ranges(covered_month_range(spells, before, end), ["dept_no", "emp_no"], adjacent=True)
+    level = coverage_series(stays, ["dept_no"], F.lit(1).cast("long"), months, "closing")
+    # Index 0 is the month before the span, so month m opens with level m - 1.
+    opening = level.select("dept_no", (F.col("_m") + 1).alias("_m"), F.col("closing").alias("opening"))
+    joins = stays.where(F.col("_i1") > 0).select("dept_no", "emp_no", F.col("_i1").alias("_m"))
+    leaves = stays.where(F.col("_i2") < months - 1).select("dept_no", "emp_no", (F.col("_i2") + 1).alias("_m"))
+    # Membership anywhere at a month end, to tell transfers from hires and exits.
+    anywhere = stays.select(F.col("emp_no").alias("_e"), F.col("dept_no").alias("_d"), F.col("_i1").alias("_a"),
+                            F.col("_i2").alias("_b"))
+
+    def elsewhere(moves: DataFrame, at: Column) -> DataFrame:
+        hit = moves.join(anywhere, (F.col("_e") == F.col("emp_no")) & (F.col("_d") != F.col("dept_no"))
+                         & (F.col("_a") <= at) & (at <= F.col("_b")), "left_semi")
+        return hit.groupBy("dept_no", "_m").agg(F.count(F.lit(1)).alias("n"))
+
+    t_in = elsewhere(joins, F.col("_m") - 1).withColumnRenamed("n", "transfers_in")
+    t_out = elsewhere(leaves, F.col("_m")).withColumnRenamed("n", "transfers_out")
+    j = joins.groupBy("dept_no", "_m").agg(F.count(F.lit(1)).alias("joiners"))
+    lv = leaves.groupBy("dept_no", "_m").agg(F.count(F.lit(1)).alias("leavers"))
+    keys = ["dept_no", "_m"]
+    rows = (level.join(opening, keys, "full_outer").join(j, keys, "full_outer").join(lv, keys, "full_outer")
+            .join(t_in, keys, "left").join(t_out, keys, "left")
+            .where((F.col("_m") >= 1) & (F.col("_m") <= months - 1)))
+    counts = ["opening", "joiners", "leavers", "closing", "transfers_in", "transfers_out"]
+    return _with_month_end(rows.fillna(0, subset=counts), before).select(
+        "month_end", "dept_no", *[F.col(c).cast("long").alias(c) for c in counts])
+
+
+def _department_flows_sql(start: str = "2016-01", end: str = "2026-06") -> str:
+    y, m = (int(x) for x in start.split("-"))
+    before = f"{y - 1}-12" if m == 1 else f"{y}-{m - 1:02d}"
+    ends = month_ends(before, end)
+    values = ", ".join(f"({i}, DATE '{d}')" for i, d in enumerate(ends))
+    return f"""
+WITH m(i, d) AS (VALUES {values}),
+s AS (SELECT a.emp_no, a.dept_no, a.from_date, a.to_date FROM dept_emp a
+  JOIN employees e ON e.emp_no = a.emp_no AND NOT e.is_deleted WHERE NOT a.is_deleted),
+inn AS (SELECT DISTINCT m.i, s.dept_no, s.emp_no FROM s JOIN m ON s.from_date <= m.d AND m.d <= s.to_date),
+pairs AS (SELECT m.i, d.dept_no FROM m CROSS JOIN (SELECT DISTINCT dept_no FROM inn) d WHERE m.i >= 1),
+c AS (SELECT p.i, p.dept_no,
+  (SELECT count(*) FROM inn x WHERE x.i = p.i - 1 AND x.dept_no = p.dept_no) AS opening,
+  (SELECT count(*) FROM inn x WHERE x.i = p.i AND x.dept_no = p.dept_no
+     AND NOT EXISTS (SELECT 1 FROM inn y WHERE y.i = p.i - 1 AND y.dept_no = p.dept_no AND y.emp_no = x.emp_no)) AS joiners,
+  (SELECT count(*) FROM inn x WHERE x.i = p.i - 1 AND x.dept_no = p.dept_no
+     AND NOT EXISTS (SELECT 1 FROM inn y WHERE y.i = p.i AND y.dept_no = p.dept_no AND y.emp_no = x.emp_no)) AS leavers,
+  (SELECT count(*) FROM inn x WHERE x.i = p.i AND x.dept_no = p.dept_no) AS closing,
+  (SELECT count(*) FROM inn x WHERE x.i = p.i AND x.dept_no = p.dept_no
+     AND NOT EXISTS (SELECT 1 FROM inn y WHERE y.i = p.i - 1 AND y.dept_no = p.dept_no AND y.emp_no = x.emp_no)
+     AND EXISTS (SELECT 1 FROM inn z WHERE z.i = p.i - 1 AND z.dept_no <> p.dept_no AND z.emp_no = x.emp_no)) AS transfers_in,
+  (SELECT count(*) FROM inn x WHERE x.i = p.i - 1 AND x.dept_no = p.dept_no
+     AND NOT EXISTS (SELECT 1 FROM inn y WHERE y.i = p.i AND y.dept_no = p.dept_no AND y.emp_no = x.emp_no)
+     AND EXISTS (SELECT 1 FROM inn z WHERE z.i = p.i AND z.dept_no <> p.dept_no AND z.emp_no = x.emp_no)) AS transfers_out
+  FROM pairs p)
+SELECT m.d AS month_end, c.dept_no, opening, joiners, leavers, closing, transfers_in, transfers_out
+FROM c JOIN m USING (i) WHERE opening + joiners + leavers + closing > 0
+"""
+
+
+DEPARTMENT_FLOWS_SQL = _department_flows_sql()

@@ -26,6 +26,7 @@ CASES = [
     ("department_transfers", workforce.DEPARTMENT_TRANSFERS_SQL, False),
     ("pay_equity_by_title", workforce.PAY_EQUITY_BY_TITLE_SQL, False),
     ("manager_spans", workforce.MANAGER_SPANS_SQL, False),
+    ("department_flows", workforce.DEPARTMENT_FLOWS_SQL, False),
 ]
 
 
@@ -44,3 +45,9 @@ def test_matches_reference_sql(spark, sf01, store, name, sql, ordered):
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, store, name, sql, ordered):
     assert_matches(getattr(jobs, name)(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_department_flows_reconcile(spark, sf01):
+    rows = jobs.department_flows(spark, sf01).collect()
+    assert rows and all(r.closing == r.opening + r.joiners - r.leavers for r in rows)
+    assert all(r.transfers_in <= r.joiners and r.transfers_out <= r.leavers for r in rows)

@@ -11,7 +11,8 @@ partition. A running aggregate is then
   chunk;
 
 combined per row. Sums and maxima combine this way; the tagged rows are
-checkpointed so every branch sees the same chunks.
+checkpointed so every branch sees the same chunks. Keys small enough for one
+task (checked with one aggregate) skip all this and use a plain window.
 """
 
 from __future__ import annotations
@@ -25,10 +26,25 @@ from staffline.operators.ranking import checkpointed
 
 CHUNK = "_chunk"
 
+# A key with at most this many rows is scanned in one task by a plain window;
+# beyond it the rows are split into range-partition chunks.
+MAX_ROWS_PER_TASK = 5_000_000
 
-def chunked(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Rows sorted by ``(key, order)`` across range partitions, each tagged
-    with its partition, and materialized."""
+
+def largest_key_rows(df: DataFrame, key: Sequence[str]) -> int:
+    """Rows of the most frequent key (one small aggregate, map-side combined)."""
+    row = df.groupBy(*key).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0) if row is not None else 0
+
+
+def chunked(df: DataFrame, key: Sequence[str], order: Sequence[Column],
+            max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Prepare ``df`` for :func:`running`. When some key holds more than
+    ``max_rows_per_task`` rows, the rows are sorted by ``(key, order)`` across
+    range partitions, tagged with their partition and materialized; otherwise
+    ``df`` is returned as it is and each key is scanned by one window."""
+    if largest_key_rows(df, key) <= max_rows_per_task:
+        return df
     return checkpointed(
         df.orderBy(*[F.col(k).asc_nulls_first() for k in key], *order).withColumn(CHUNK, F.spark_partition_id())
     )
@@ -50,6 +66,11 @@ def running(
     if kind not in ("sum", "max"):
         raise ValueError("kind is 'sum' or 'max'")
     agg = F.sum if kind == "sum" else F.max
+    if CHUNK not in df.columns:
+        frame = Window.partitionBy(*key).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, 0 if inclusive else -1)
+        out = agg(value).over(frame)
+        return df.withColumn(name, F.coalesce(out, F.lit(0)) if kind == "sum" else out)
     w = Window.partitionBy(*key, CHUNK).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     with_value = df.withColumn("_v", value)

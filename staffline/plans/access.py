@@ -163,7 +163,8 @@ def account_attempts(attempts: DataFrame, users: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["id"]).join(acct, "username")
 
 
-def login_lockouts(attempts: DataFrame, users: DataFrame) -> DataFrame:
+def login_lockouts(attempts: DataFrame, users: DataFrame,
+                   max_rows_per_task: int = scan.MAX_ROWS_PER_TASK) -> DataFrame:
     """Replay every account's attempts in time order (then id).
 
     A failure adds one to the count and, from the fifth on, locks for 30
@@ -179,13 +180,14 @@ def login_lockouts(attempts: DataFrame, users: DataFrame) -> DataFrame:
       is a difference of two running counts.
 
     The running aggregates are segmented scans over range partitions
-    (:mod:`staffline.operators.scan`), so an account with a tenth of all
-    attempts is spread over many tasks instead of one.
+    (:mod:`staffline.operators.scan`) when an account has more attempts than
+    ``max_rows_per_task``, so such an account is spread over many tasks;
+    otherwise each account is one plain window.
     """
     key, order = ["user_id"], [F.col("attempted_at").asc(), F.col("id").asc()]
     fail, ok = ~F.col("password_ok"), F.col("password_ok")
     s = scan.chunked(account_attempts(attempts, users).select(
-        "user_id", "username", "is_active", "id", "attempted_at", "password_ok"), key, order)
+        "user_id", "username", "is_active", "id", "attempted_at", "password_ok"), key, order, max_rows_per_task)
     s = scan.running(s, key, order, "fcum", "sum", F.when(fail, 1).otherwise(0))
     s = scan.running(s, key, order, "last_fail", "max", F.when(fail, F.col("attempted_at")), inclusive=False)
     # Failures counted up to the previous success (counts never decrease).

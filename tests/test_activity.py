@@ -142,3 +142,15 @@ def test_daily_login_names_within_five_percent(spark, sf01):
     assert len(out) == len(exact)
     for r in out:
         assert abs(r.approx_names - exact[r.day]) <= 0.05 * exact[r.day] and r.approx_names <= r.attempts
+
+
+def test_lockouts_split_path_equals_replay(spark, odd):
+    users, attempts = read_table(spark, odd, "users"), read_table(spark, odd, "login_attempts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = access.login_lockouts(attempts, users, max_rows_per_task=0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {r.user_id: (r.username, r.attempts, r.failures, r.failed_login_attempts, r.locked_until, r.last_login,
+                       r.lock_events) for r in rows}
+    assert got == _brute_force_lockouts(odd)

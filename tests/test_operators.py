@@ -62,7 +62,7 @@ def test_running_aggregates_split_hot_key(spark):
     # partitions as they would be at scale.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        c = scan.chunked(df, key, order)
+        c = scan.chunked(df, key, order, max_rows_per_task=0)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert c.where(F.col("g") == "hot").select(scan.CHUNK).distinct().count() > 1
@@ -73,3 +73,13 @@ def test_running_aggregates_split_hot_key(spark):
         w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
     assert sorted(got.select("id", "s", "m").collect()) == sorted(expected.collect())
+
+
+def test_small_keys_use_plain_windows(spark):
+    df = _rows(spark)
+    c = scan.chunked(df, ["g"], [F.col("id").asc()])
+    assert scan.CHUNK not in c.columns
+    got = scan.running(c, ["g"], [F.col("id").asc()], "s", "sum", F.coalesce(F.col("v"), F.lit(0)))
+    split = scan.running(scan.chunked(df, ["g"], [F.col("id").asc()], max_rows_per_task=0), ["g"],
+                         [F.col("id").asc()], "s", "sum", F.coalesce(F.col("v"), F.lit(0)))
+    assert sorted(got.select("id", "s").collect()) == sorted(split.select("id", "s").collect())

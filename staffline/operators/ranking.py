@@ -94,10 +94,15 @@ def positions(
         .withColumn("_gpos", F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
         .drop("_pid", "_off", "_mid")
     )
-    groups = with_pos.groupBy(*partition_by).agg(
-        F.min("_gpos").alias("_gfirst"), F.count(F.lit(1)).alias("_group_n")
-    )
-    out = _null_safe_join(with_pos, groups, list(partition_by))
+    if partition_by:
+        groups = with_pos.groupBy(*partition_by).agg(
+            F.min("_gpos").alias("_gfirst"), F.count(F.lit(1)).alias("_group_n")
+        )
+        out = _null_safe_join(with_pos, groups, list(partition_by))
+    else:
+        # One group: its size is the sum of the partition counts.
+        total = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_group_n"))
+        out = with_pos.crossJoin(F.broadcast(total)).withColumn("_gfirst", F.lit(1).cast("long"))
     out = out.withColumn("_pos", F.col("_gpos") - F.col("_gfirst") + 1)
     if tie_by is not None:
         ties = with_pos.groupBy(*partition_by, *tie_by).agg(F.min("_gpos").alias("_tfirst"))

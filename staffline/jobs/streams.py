@@ -53,3 +53,9 @@ def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = write_batch(tables, rejects, summary, f"{store_root(spark)}/tables")
     return spark.read.parquet(folders["batch_summary"])
 
+
+
+def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staffline.plans.batch import request_backlog as backlog
+
+    return backlog(read_table(spark, data_dir, "change_requests"), load_hr(spark, data_dir))

@@ -289,3 +289,40 @@ def write_batch(tables: dict[str, DataFrame], rejects: DataFrame, summary: DataF
         spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode(
             "overwrite").json(f"{root.rstrip('/')}/{name}/_current")
     return folders
+
+
+def request_backlog(change_requests: DataFrame, hr: HRTables, as_of: _dt.date | None = None) -> DataFrame:
+    """Per request batch: rows received, repeated copies, late arrivals (a
+    request received after one with a higher seq), distinct requests, and how
+    many the change job accepts or rejects, with rejections per reason kind.
+
+    Late arrivals need a running maximum of seq in arrival order over the
+    whole feed; it runs as a split scan when the feed is large."""
+    from staffline.operators import scan
+
+    as_of = as_of or DEFAULT_AS_TS.date()
+    order = [F.col("received_at").asc(), F.col("seq").asc()]
+    feed = change_requests.select("seq", "batch_id", "received_at")
+    c = scan.chunked(feed, [], order)
+    c = scan.running(c, [], order, "_max_before", "max", F.col("seq"), inclusive=False)
+    arrivals = c.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_distinct("seq").alias("requests"),
+        F.count(F.when(F.col("seq") < F.col("_max_before"), 1)).alias("late"),
+    )
+    batch_of = change_requests.dropDuplicates(["seq"]).select("seq", "batch_id")
+    rejects = rejections(change_requests, hr, as_of)
+    kinds = rejects.select("seq", F.split("reason", ":")[0].alias("kind")).distinct().join(batch_of, "seq")
+    # One entry per reason kind, so the map per batch stays small.
+    by_kind = kinds.groupBy("batch_id", "kind").agg(F.count(F.lit(1)).alias("n")).groupBy("batch_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("kind", "n")))).alias("rejected_by_kind"))
+    rejected = rejects.select("seq").distinct().join(batch_of, "seq").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rejected"))
+    out = arrivals.join(rejected, "batch_id", "left").join(by_kind, "batch_id", "left")
+    return out.select(
+        "batch_id", F.col("received").cast("long"), (F.col("received") - F.col("requests")).cast("long").alias("copies"),
+        F.col("late").cast("long"), F.col("requests").cast("long"),
+        (F.col("requests") - F.coalesce(F.col("rejected"), F.lit(0))).cast("long").alias("accepted"),
+        F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
+        F.coalesce(F.col("rejected_by_kind"), F.create_map().cast("map<string,bigint>")).alias("rejected_by_kind"),
+    )

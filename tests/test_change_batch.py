@@ -73,3 +73,23 @@ def test_stream_over_batches_equals_batches_in_order(spark, sf01, scratch):
         assert sorted(got.select(*cols).collect()) == sorted(expected[name].select(*cols).collect())
     for name in ("salaries", "dept_emp"):
         assert read_current(spark, root, name).count() == expected[name].count()
+
+
+def test_request_backlog_accounts_for_every_request(spark, sf01):
+    import duckdb
+
+    rows = {r.batch_id: r for r in jobs.request_backlog(spark, sf01).collect()}
+    exp = dict((b, (n, d)) for b, n, d in duckdb.sql(
+        f"SELECT batch_id, count(*), count(DISTINCT seq) FROM '{sf01}/change_requests.parquet' GROUP BY 1").fetchall())
+    assert set(rows) == set(exp)
+    for b, r in rows.items():
+        assert (r.received, r.requests) == exp[b] and r.copies == r.received - r.requests
+        assert r.accepted + r.rejected == r.requests and 0 <= r.late <= r.received
+        assert sum(r.rejected_by_kind.values()) >= r.rejected
+    seqs = duckdb.sql(f"SELECT seq FROM '{sf01}/change_requests.parquet' ORDER BY received_at, seq").fetchall()
+    late, top = 0, None
+    for (s,) in seqs:
+        if top is not None and s < top:
+            late += 1
+        top = s if top is None else max(top, s)
+    assert sum(r.late for r in rows.values()) == late

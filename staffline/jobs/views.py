@@ -110,3 +110,7 @@ def manager_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.department_flows(load_hr(spark, data_dir))
+
+
+def salary_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.salary_band_history(load_hr(spark, data_dir))

@@ -470,3 +470,34 @@ FROM c JOIN m USING (i) WHERE opening + joiners + leavers + closing > 0
 
 
 DEPARTMENT_FLOWS_SQL = _department_flows_sql()
+
+
+def salary_band_history(hr: HRTables, start: str = "2016-01", end: str = "2026-06") -> DataFrame:
+    """Per month end and pay band (the six bands of the pay distribution):
+    live employees with a live pay spell in force on that day whose salary
+    falls in the band. A person with overlapping spells in two bands counts
+    in both; currency is not converted."""
+    from staffline.plans.pay import PAY_BANDS
+
+    band = F.lit(PAY_BANDS[0][0])
+    for label, lo in PAY_BANDS[1:]:
+        band = F.when(F.col("salary") >= F.lit(lo), F.lit(label)).otherwise(band)
+    months = len(month_ends(start, end))
+    emp = hr.employees.where(is_live()).select("emp_no")
+    spells = hr.salaries.where(is_live()).select("emp_no", band.alias("salary_range"), "from_date", "to_date").join(
+        emp, "emp_no", "left_semi")
+    people = merge_ranges(covered_month_range(spells, start, end), ["salary_range", "emp_no"])
+    series = coverage_series(people, ["salary_range"], F.lit(1).cast("long"), months, "people")
+    return _with_month_end(series, start).select("month_end", "salary_range", F.col("people").cast("long"))
+
+
+SALARY_BAND_HISTORY_SQL = f"""
+WITH m(d) AS (VALUES {_month_ends_values('2016-01', '2026-06')})
+SELECT m.d AS month_end, CASE WHEN s.salary >= 150000 THEN '> $150,000' WHEN s.salary >= 100000 THEN '$100,000 - $150,000'
+  WHEN s.salary >= 80000 THEN '$80,000 - $100,000' WHEN s.salary >= 60000 THEN '$60,000 - $80,000'
+  WHEN s.salary >= 40000 THEN '$40,000 - $60,000' ELSE '< $40,000' END AS salary_range,
+  CAST(count(DISTINCT s.emp_no) AS BIGINT) AS people
+FROM salaries s JOIN employees e ON e.emp_no = s.emp_no AND NOT e.is_deleted
+JOIN m ON s.from_date <= m.d AND m.d <= s.to_date
+WHERE NOT s.is_deleted GROUP BY 1, 2
+"""

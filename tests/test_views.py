@@ -27,6 +27,7 @@ CASES = [
     ("pay_equity_by_title", workforce.PAY_EQUITY_BY_TITLE_SQL, False),
     ("manager_spans", workforce.MANAGER_SPANS_SQL, False),
     ("department_flows", workforce.DEPARTMENT_FLOWS_SQL, False),
+    ("salary_band_history", workforce.SALARY_BAND_HISTORY_SQL, False),
 ]
 
 

@@ -14,7 +14,7 @@ from staffline.functions.core import DEFAULT_AS_TS
 from staffline.plans import apply, changes, validation
 from staffline.sources.storage import store_root
 from staffline.sources.tables import HR_TABLE_NAMES, load_hr, read_table
-from staffline.sources.versions import write_version
+from staffline.sources.versions import write_all, write_version
 
 
 def _cr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,27 +89,10 @@ def terminate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
             hr.salaries, "id", closes.where(F.col("table_name") == "salaries"), ["to_date"]),
     }
     # Every version folder is complete before any pointer moves.
-    root = _tables(spark)
-    folders = {name: _write_folder(df, root, name) for name, df in new_tables.items()}
-    for name, folder in folders.items():
-        _point(spark, root, name, folder)
+    write_all(new_tables, _tables(spark))
     return rows
 
 
-def _write_folder(df: DataFrame, root: str, name: str) -> str:
-    from staffline.sources.versions import new_tag
-
-    folder = f"{root}/{name}/v={new_tag()}"
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-def _point(spark: SparkSession, root: str, name: str, folder: str) -> None:
-    spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode("overwrite").json(
-        f"{root}/{name}/_current"
-    )
-
-
 def _first_dates(change_requests: DataFrame) -> DataFrame:
     """Termination date applied per employee (smallest applicable seq)."""
     from staffline.plans import requests as rq

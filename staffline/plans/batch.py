@@ -26,7 +26,7 @@ from staffline.operators.ranking import checkpointed, positions
 from staffline.plans import changes, validation
 from staffline.plans import requests as rq
 from staffline.sources.tables import HRTables
-from staffline.sources.versions import new_tag
+from staffline.sources.versions import write_all
 
 # Fields an update may set, per table, with their column types.
 UPDATABLE = {
@@ -278,17 +278,7 @@ def write_batch(tables: dict[str, DataFrame], rejects: DataFrame, summary: DataF
                 tag: str | None = None) -> dict[str, str]:
     """Write every new table version, the rejects and the summary into new
     folders, then move every pointer. Returns the folders written."""
-    spark = rejects.sparkSession
-    tag = tag or new_tag()
-    folders = {}
-    for name, df in {**tables, "rejects": rejects, "batch_summary": summary}.items():
-        folder = f"{root.rstrip('/')}/{name}/v={tag}"
-        df.write.mode("errorifexists").parquet(folder)
-        folders[name] = folder
-    for name, folder in folders.items():
-        spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode(
-            "overwrite").json(f"{root.rstrip('/')}/{name}/_current")
-    return folders
+    return write_all({**tables, "rejects": rejects, "batch_summary": summary}, root, tag)
 
 
 def request_backlog(change_requests: DataFrame, hr: HRTables, as_of: _dt.date | None = None) -> DataFrame:

@@ -20,19 +20,43 @@ def new_tag(when: _dt.datetime | None = None) -> str:
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_version(df: DataFrame, root: str, name: str, tag: str | None = None,
-                  partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of ``name`` under ``root``, then point
-    ``name`` at it. Returns the version folder."""
-    spark = df.sparkSession
+def write_folder(df: DataFrame, root: str, name: str, tag: str | None = None,
+                 partition_by: list[str] | None = None) -> str:
+    """Write ``df`` into a new version folder of ``name``; the pointer does
+    not move. Returns the folder."""
     folder = f"{root.rstrip('/')}/{name}/v={tag or new_tag()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root.rstrip('/')}/{name}/_current")
+    return folder
+
+
+def point(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
+    """Make each named folder the current version of its table."""
+    for name, folder in folders.items():
+        spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{root.rstrip('/')}/{name}/_current")
+
+
+def write_all(dfs: dict[str, DataFrame], root: str, tag: str | None = None) -> dict[str, str]:
+    """Write new versions of several tables that change together: every
+    folder is complete before any pointer moves."""
+    if not dfs:
+        return {}
+    tag = tag or new_tag()
+    folders = {name: write_folder(df, root, name, tag) for name, df in dfs.items()}
+    point(next(iter(dfs.values())).sparkSession, root, folders)
+    return folders
+
+
+def write_version(df: DataFrame, root: str, name: str, tag: str | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of ``name`` under ``root``, then point
+    ``name`` at it. Returns the version folder."""
+    folder = write_folder(df, root, name, tag, partition_by)
+    point(df.sparkSession, root, {name: folder})
     return folder
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staffline.functions.core import DEFAULT_AS_TS
 from staffline.plans.batch import apply_change_batch
 from staffline.sources.tables import HR_TABLE_NAMES, HRTables, read_table
-from staffline.sources.versions import new_tag, read_current
+from staffline.sources.versions import new_tag, point, read_current, write_folder
 from staffline.streaming.alerts import table_stream
 
 STATE_TABLES = (*HR_TABLE_NAMES, "audit_log")
@@ -41,31 +41,23 @@ def _commit_record(spark: SparkSession, root: str, epoch: int):
         return None
 
 
-def _point(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
-    for name, folder in folders.items():
-        spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode(
-            "overwrite").json(f"{root}/{name}/_current")
-
-
 def process_batch(spark: SparkSession, requests: DataFrame, epoch: int, root: str, seed_dir: str,
                   as_ts: _dt.datetime = DEFAULT_AS_TS) -> None:
     """Apply one micro-batch of change requests, idempotently by ``epoch``."""
     done = _commit_record(spark, root, epoch)
     if done:
-        _point(spark, root, {r["name"]: r["path"] for r in done})
+        point(spark, root, {r["name"]: r["path"] for r in done})
         return
     cur = {n: current_or_seed(spark, root, n, seed_dir) for n in STATE_TABLES}
     hr = HRTables(*(cur[n] for n in HR_TABLE_NAMES))
     tables, rejects, summary = apply_change_batch(hr, cur["audit_log"], requests, as_ts)
     tag = f"e{epoch:08d}-{new_tag()}"
-    folders = {}
-    for name, df in {**tables, "rejects": rejects, "batch_summary": summary}.items():
-        folder = f"{root}/{name}/v={tag}"
-        df.write.mode("errorifexists").parquet(folder)
-        folders[name] = folder
+    outputs = {**tables, "rejects": rejects, "batch_summary": summary}
+    folders = {name: write_folder(df, root, name, tag) for name, df in outputs.items()}
+    # The commit record is written last: it names the complete folders.
     spark.createDataFrame(list(folders.items()), "name string, path string").coalesce(1).write.mode(
         "errorifexists").json(f"{root}/_commits/epoch={epoch}")
-    _point(spark, root, folders)
+    point(spark, root, folders)
 
 
 def start_change_stream(spark: SparkSession, source: str, root: str, seed_dir: str, checkpoint: str,

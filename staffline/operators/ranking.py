@@ -141,3 +141,26 @@ def exact_median(df: DataFrame, group_by: Sequence[str], value: str) -> DataFram
     hi = F.ceil((F.col("_group_n") + 1) / 2)
     mid = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
     return mid.groupBy(*group_by).agg(F.avg("_v").alias("median"))
+
+
+def value_ranks(df: DataFrame, value: str, order: Column, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_rank`` (SQL RANK: 1 plus the rows of the group strictly before
+    the row's value in ``order``; equal values, NULLs included, share it) and
+    ``_group_n`` (group size).
+
+    Only the distinct (group, value) pairs are ordered: rows are counted per
+    pair with map-side combining, a running sum over the pairs gives the rows
+    before each value, and the result is joined back on (group, value). The
+    running sum splits a group across tasks when it has very many distinct
+    values (:mod:`staffline.operators.scan`).
+    """
+    from staffline.operators import scan
+
+    keys = list(partition_by)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    ordered = scan.chunked(counts, keys, [order])
+    before = scan.running(ordered, keys, [order], "_before", "sum", F.col("_cnt"), inclusive=False)
+    sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_group_n"))
+    table = before.select(*keys, value, (F.col("_before") + 1).alias("_rank"))
+    table = _null_safe_join(table, sizes, keys) if keys else table.crossJoin(F.broadcast(sizes))
+    return _null_safe_join(df, table, [*keys, value])

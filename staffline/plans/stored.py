@@ -27,7 +27,9 @@ from staffline.functions.core import (
     years_of_service,
 )
 from staffline.functions.sqltext import age_sql, mean_sql, median_sql, pct_change_sql, service_years_sql
-from staffline.operators.ranking import exact_median, ntile_from_position, percent_rank_from_rank, positions
+from staffline.operators.ranking import (
+    exact_median, ntile_from_position, percent_rank_from_rank, positions, value_ranks,
+)
 from staffline.sources.tables import HRTables
 from staffline.sources.versions import new_tag, read_current, write_version
 
@@ -58,10 +60,10 @@ def employee_summary(
               F.col("_d") == F.col("dept_no"), "left")
         .drop("_d")
     )
-    in_dept = positions(
-        rows, [F.col("salary").desc_nulls_first(), F.col("emp_no").asc()], partition_by=["dept_no"], tie_by=["salary"]
-    ).withColumnRenamed("_rank", "salary_rank_in_dept").drop("_pos", "_group_n")
-    overall = positions(in_dept, [F.col("salary").asc_nulls_last(), F.col("emp_no").asc()], tie_by=["salary"])
+    # Ranks with ties need only the distinct pay values of each group ordered.
+    in_dept = value_ranks(rows, "salary", F.col("salary").desc_nulls_first(), ["dept_no"]).withColumnRenamed(
+        "_rank", "salary_rank_in_dept").drop("_group_n")
+    overall = value_ranks(in_dept, "salary", F.col("salary").asc_nulls_last())
     return overall.select(
         "emp_no", "first_name", "last_name", "email", "gender", "birth_date", "hire_date", "status",
         "dept_no", "dept_name", "salary", "title",

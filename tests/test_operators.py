@@ -83,3 +83,17 @@ def test_small_keys_use_plain_windows(spark):
     split = scan.running(scan.chunked(df, ["g"], [F.col("id").asc()], max_rows_per_task=0), ["g"],
                          [F.col("id").asc()], "s", "sum", F.coalesce(F.col("v"), F.lit(0)))
     assert sorted(got.select("id", "s").collect()) == sorted(split.select("id", "s").collect())
+
+
+def test_value_ranks_equal_builtin_rank(spark):
+    from staffline.operators.ranking import value_ranks
+
+    df = _rows(spark)
+    expected = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())).alias("r"),
+                         F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"))
+    got = value_ranks(df, "v", F.col("v").desc_nulls_first(), ["g"]).select("id", F.col("_rank").alias("r"),
+                                                                           F.col("_group_n").alias("n"))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    flat = value_ranks(df, "v", F.col("v").asc_nulls_last()).select("id", F.col("_rank").alias("r"))
+    exp_flat = df.select("id", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())).alias("r"))
+    assert sorted(flat.collect()) == sorted(exp_flat.collect())

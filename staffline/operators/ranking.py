@@ -131,16 +131,31 @@ def percent_rank_from_rank(rank: Column, n: Column) -> Column:
 def exact_median(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Exact interpolated median of numeric column ``value`` per group.
 
-    NULL values are ignored. Uses the middle one or two rows by distributed
-    position, so no group's values are ever held in one task's memory.
-    Returns ``group_by`` columns plus ``median`` (double).
+    NULL values are ignored. Rows are counted per distinct (group, value)
+    with map-side combining; a running sum over the distinct values gives
+    each value's rank range, and the value(s) covering the middle rank(s) are
+    averaged. No group's values are ever held in one task's memory, and only
+    distinct values are ordered. Returns ``group_by`` columns plus ``median``
+    (double).
     """
-    vals = df.select(*group_by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = positions(vals, [F.col("_v").asc()], partition_by=group_by)
-    lo = F.floor((F.col("_group_n") + 1) / 2)
-    hi = F.ceil((F.col("_group_n") + 1) / 2)
-    mid = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return mid.groupBy(*group_by).agg(F.avg("_v").alias("median"))
+    from staffline.operators import scan
+
+    keys = list(group_by)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    order = [F.col("_v").asc()]
+    cum = scan.running(scan.chunked(counts, keys, order), keys, order, "_before", "sum", F.col("_cnt"),
+                       inclusive=False)
+    sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
+    ranked = _null_safe_join(cum, sizes, keys) if keys else cum.crossJoin(F.broadcast(sizes))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.ceil((F.col("_n") + 1) / 2)
+
+    def covers(r):
+        return (F.col("_before") < r) & (r <= F.col("_before") + F.col("_cnt"))
+
+    middle = ranked.where(covers(lo) | covers(hi))
+    return middle.groupBy(*keys).agg(F.avg("_v").alias("median"))
 
 
 def value_ranks(df: DataFrame, value: str, order: Column, partition_by: Sequence[str] = ()) -> DataFrame:

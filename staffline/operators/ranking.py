@@ -18,6 +18,11 @@ into one task. Both are avoided here:
 
 This reproduces ``row_number``, ``rank``, ``ntile`` and ``percent_rank``
 exactly, ties and NULLs included.
+
+Where only ties matter (``rank``, ``percent_rank``) or only the middle value
+(exact medians), rows are first counted per distinct (group, value) and only
+those distinct values are ordered, with running sums that split a group with
+very many distinct values across tasks (``value_ranks``, ``exact_median``).
 """
 
 from __future__ import annotations

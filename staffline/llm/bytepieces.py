@@ -40,7 +40,8 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
 
 
 @lru_cache(1)
-def _char_tables() -> tuple[np.ndarray, np.ndarray]:
+def char_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point its kind and a random 64-bit code."""
     kind = np.full(0x110000, UNKNOWN, np.uint8)
     first = {"L": LETTER, "N": NUMBER, "Z": SPACE}
     for point in range(0x110000):
@@ -162,7 +163,7 @@ class PieceTable:
         """For each pre-token its slot in the table, its number of pieces and
         whether the table has it; where it hasn't, the slot is its first place
         in the returned pool of pieces. Last, each text's first pre-token."""
-        kind_of, code_of = _char_tables()
+        kind_of, code_of = char_tables()
         joined = "".join(texts)
         chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         offsets = np.zeros(len(texts) + 1, np.int64)
@@ -206,7 +207,7 @@ class PieceTable:
         characters whose kind Python's tables don't know."""
         if not self.cuts:
             return list(range(len(texts)))
-        kind_of, _ = _char_tables()
+        kind_of, _ = char_tables()
         out = []
         for k, text in enumerate(texts):
             if any(s in text for s in self.specials):

@@ -44,10 +44,7 @@ def text_grams(texts: list[str]) -> Iterator[np.ndarray]:
     letter = codes != 0
     kept = letter.copy()
     kept[1:] |= letter[:-1]
-    kept[:-1] |= letter[1:] & ~letter[:-1]
-    # Of the blanks between two words only the last is kept.
-    kept[:-1] &= letter[:-1] | letter[1:]
-    kept[-1] = True
+    kept[0] = True  # of the blanks between two words the first
     ends = np.cumsum([1 + len(t) for t in texts])
     where = np.cumsum(kept)
     c = codes[kept]
@@ -55,7 +52,7 @@ def text_grams(texts: list[str]) -> Iterator[np.ndarray]:
     two = (c[:-1] * np.uint32(0x9E3779B1) + c[1:]) * np.uint32(0x85EBCA6B) ^ np.uint32(2)
     three = (two[:-1] * np.uint32(0xC2B2AE35) + c[2:]) * np.uint32(0x27D4EB2F) ^ np.uint32(3)
     bounds = where[np.concatenate([[0], ends])] - 1
-    for low, high in zip(np.maximum(bounds[:-1], 0).tolist(), bounds[1:].tolist()):
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         # c[low] is the blank before the text and c[high] the one after it.
         inside = is_letter[low:high + 1]
         if not inside.any():

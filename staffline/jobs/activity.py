@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffline.plans import access, approx, audit, logs
 from staffline.sources.storage import store_root
 from staffline.sources.tables import load_hr, read_table
+from staffline.sources.versions import new_tag, point, write_version
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,10 +34,7 @@ def grant_roles_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     users, roles, grants = (_t(spark, data_dir, n) for n in ("users", "roles", "user_roles"))
     pairs = spark.createDataFrame(access.DEFAULT_GRANTS, "username string, role_name string")
     new = access.grant_roles_by_name(users, roles, grants, pairs)
-    import uuid
-
-    target = f"{store_root(spark)}/tables/user_roles/v={uuid.uuid4().hex}"
-    grants.unionByName(new).write.mode("errorifexists").parquet(target)
+    write_version(grants.unionByName(new), f"{store_root(spark)}/tables", "user_roles")
     return new
 
 
@@ -73,10 +71,12 @@ def audit_latest_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    import uuid
-
-    target = f"{store_root(spark)}/tables/audit_log/v={uuid.uuid4().hex}"
-    return audit.retention_purge(_t(spark, data_dir, "audit_log"), target)
+    """Write the trail without old rows and make it the current version."""
+    root = f"{store_root(spark)}/tables"
+    target = f"{root}/audit_log/v={new_tag()}"
+    summary = audit.retention_purge(_t(spark, data_dir, "audit_log"), target)
+    point(spark, root, {"audit_log": target})
+    return summary
 
 
 def approx_pay_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

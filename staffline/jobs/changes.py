@@ -36,7 +36,7 @@ def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     hr = load_hr(spark, data_dir)
     new = changes.insert_if_absent(_cr(spark, data_dir), hr.dept_emp)
-    write_version(apply.append_rows(hr.dept_emp, new), _tables(spark), "dept_emp")
+    write_version(apply.append_new_rows(hr.dept_emp, new, "seq", DEFAULT_AS_TS), _tables(spark), "dept_emp")
     return new
 
 
@@ -129,7 +129,7 @@ def enrich_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     hr = load_hr(spark, data_dir)
     new = changes.backfill_titles(hr)
-    write_version(apply.append_rows(hr.titles, new), _tables(spark), "titles")
+    write_version(apply.append_new_rows(hr.titles, new, "emp_no", DEFAULT_AS_TS), _tables(spark), "titles")
     return new
 
 

@@ -19,10 +19,15 @@ from staffline.operators.ranking import positions
 TOP_K_PAGE_LIMIT = 100_000
 
 
+def literal_backslashes(pattern: str) -> str:
+    """A LIKE pattern in which a backslash stands for itself, not for an escape."""
+    return pattern.replace("\\", "\\\\")
+
+
 def search_any(columns: Sequence[str], term: str) -> Column:
     """Case-insensitive substring match of ``term`` in any of ``columns``.
     ``%`` and ``_`` in ``term`` stay wildcards; NULL columns never match."""
-    pattern = "%" + term + "%"
+    pattern = f"%{literal_backslashes(term)}%"
     cond = F.lit(False)
     for c in columns:
         cond = cond | F.coalesce(F.col(c).ilike(pattern), F.lit(False))

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffline.operators.ranking import checkpointed
+from staffline.operators.ranking import _null_safe_join, checkpointed
 
 CHUNK = "_chunk"
 
@@ -78,7 +78,7 @@ def running(
     totals = with_value.groupBy(*key, CHUNK).agg(agg("_v").alias("_t"))
     before = Window.partitionBy(*key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*key, CHUNK, agg("_t").over(before).alias("_carry"))
-    joined = local.join(carry, [*key, CHUNK], "left")
+    joined = _null_safe_join(local, carry, [*key, CHUNK])
     if kind == "sum":
         combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     else:

@@ -73,14 +73,11 @@ def retention_split(audit: DataFrame, cutoff: _dt.datetime) -> tuple[DataFrame,
 
 def retention_purge(audit: DataFrame, path: str, as_ts_: _dt.datetime = DEFAULT_AS_TS,
                     cutoff: _dt.datetime | None = None) -> DataFrame:
-    """Rewrite the trail without purged rows into ``path`` (partitioned by
-    month of ``changed_at``, so later purges prune whole months) and return
-    the one-row summary of the cutoff, purged and kept rows."""
+    """Rewrite the trail without purged rows into ``path`` and return the
+    one-row summary of the cutoff, purged and kept rows."""
     cut = purge_cutoff(as_ts_, cutoff)
     kept, summary = retention_split(audit, cut)
-    kept.withColumn("month", F.date_format("changed_at", "yyyy-MM")).write.mode("errorifexists").partitionBy(
-        "month"
-    ).parquet(path)
+    kept.write.mode("errorifexists").parquet(path)
     return summary
 
 

@@ -34,10 +34,11 @@ FEATURES = ["tenure_years", "pay_spells", "pay_growth_pct", "current_pay_k", "da
             "title_changes", "is_primary_share"]
 
 
-def attrition_features(hr: HRTables, as_of: _dt.date) -> DataFrame:
+def attrition_features(hr: HRTables, as_of: _dt.date, known_until: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per live employee hired by ``as_of`` and not gone by then: features
     from the histories up to ``as_of`` only, and ``left_next_year`` (left
-    within a year after ``as_of``; NULL when that year is not over)."""
+    within a year after ``as_of``; NULL when that year ends after
+    ``known_until``)."""
     a = date_lit(as_of)
     horizon = shift_months(as_of, 12)
     emp = hr.employees.where(is_live() & (F.col("hire_date") <= a)).where(
@@ -58,7 +59,7 @@ def attrition_features(hr: HRTables, as_of: _dt.date) -> DataFrame:
     )
     rows = emp.join(pay, "emp_no", "left").join(moves, "emp_no", "left").join(titles, "emp_no", "left")
     left = F.col("termination_date").isNotNull() & (F.col("termination_date") <= F.lit(horizon))
-    label_known = F.lit(horizon <= DEFAULT_AS_OF)
+    label_known = F.lit(horizon <= known_until)
     return rows.select(
         "emp_no",
         (F.datediff(a, F.col("hire_date")) / 365.25).alias("tenure_years"),
@@ -78,7 +79,7 @@ def attrition_model(hr: HRTables, as_of: _dt.date = DEFAULT_AS_OF, seed: int = 7
     """Train on the year before ``as_of``; returns (fitted pipeline,
     held-out area under ROC, held-out rows)."""
     cutoff = shift_months(as_of, -12)
-    data = attrition_features(hr, cutoff).where(F.col("left_next_year").isNotNull())
+    data = attrition_features(hr, cutoff, as_of).where(F.col("left_next_year").isNotNull())
     bucket = F.abs(F.xxhash64("emp_no")) % 5
     train, test = data.where(bucket != 0), data.where(bucket == 0)
     pipe = Pipeline(stages=[

@@ -22,7 +22,7 @@ def route_of(endpoint: Column) -> Column:
     """Endpoint with one trailing ``/`` removed (except ``/`` itself) and
     every all-digit path segment replaced by ``{id}``."""
     trimmed = F.when((endpoint != "/") & endpoint.endswith("/"), endpoint.substr(F.lit(1), F.length(endpoint) - 1)).otherwise(endpoint)
-    return F.regexp_replace(trimmed, r"(?<=/)[0-9]+(?=/|$)", "{id}")
+    return F.regexp_replace(trimmed, r"(?<=^|/)[0-9]+(?=/|$)", "{id}")
 
 
 def response_times(metrics: DataFrame) -> DataFrame:

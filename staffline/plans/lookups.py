@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.functions.core import as_date, is_current, is_live
-from staffline.operators.relational import lookup_by_key
+from staffline.operators.relational import literal_backslashes, lookup_by_key
 from staffline.sources.tables import HRTables
 
 OPEN_SQL = "DATE '9999-12-31'"
@@ -86,7 +86,7 @@ FROM employees e LEFT JOIN s USING (emp_no) LEFT JOIN t USING (emp_no) LEFT JOIN
 def name_pattern_search(hr: HRTables, pattern: str = "Ha%", negate: bool = False) -> DataFrame:
     """Employees (deleted too) whose last name matches a case-sensitive LIKE
     pattern, or with ``negate`` does not; NULL names never appear."""
-    cond = F.col("last_name").like(pattern)
+    cond = F.col("last_name").like(literal_backslashes(pattern))
     if negate:
         cond = ~cond
     return hr.employees.where(F.col("last_name").isNotNull() & cond).select("emp_no", "first_name", "last_name")

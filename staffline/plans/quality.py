@@ -30,14 +30,22 @@ def _spell_counts(spells: DataFrame, table: str) -> DataFrame:
     apart = ended.where(F.col("kind") == 0).groupBy("emp_no").agg(
         F.sum(F.col("ended_before") - F.col("self_before")).alias("apart"), F.count(F.lit(1)).alias("n")
     )
+    # Two spells can each end before the other starts if one of them ends before
+    # its own start. Such a pair was counted twice as apart.
+    turned = s.where("to_date < from_date").select(
+        "emp_no", F.col("id").alias("t_id"), F.col("from_date").alias("t_from"), F.col("to_date").alias("t_to"))
+    twice = s.join(turned, "emp_no").where(
+        (F.col("t_to") < F.col("from_date")) & (F.col("to_date") < F.col("t_from")) & (F.col("id") != F.col("t_id"))
+        & ((F.col("to_date") >= F.col("from_date")) | (F.col("id") < F.col("t_id")))
+    ).groupBy("emp_no").agg(F.count(F.lit(1)).alias("twice"))
     order = by_emp.orderBy("from_date", "id")
     gaps = s.withColumn("prev_to", F.lag("to_date").over(order)).groupBy("emp_no").agg(
         F.count(F.when(F.datediff(F.col("from_date"), F.col("prev_to")) > 1, 1)).alias("gaps"),
         F.count(F.when(F.col("to_date") == F.lit(OPEN_DATE), 1)).alias("open_spells"),
     )
-    out = apart.join(gaps, "emp_no").select(
+    out = apart.join(gaps, "emp_no").join(twice, "emp_no", "left").select(
         F.lit(table).alias("table_name"), "emp_no",
-        (F.col("n") * (F.col("n") - 1) / 2 - F.col("apart")).cast("long").alias("overlap_pairs"),
+        (F.col("n") * (F.col("n") - 1) / 2 - F.col("apart") + F.coalesce("twice", F.lit(0))).cast("long").alias("overlap_pairs"),
         F.col("open_spells").cast("long"), F.col("gaps").cast("long"),
     )
     return out.where((F.col("overlap_pairs") > 0) | (F.col("open_spells") > 1) | (F.col("gaps") > 0))

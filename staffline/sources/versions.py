@@ -1,9 +1,10 @@
 """Versioned tables on plain Parquet.
 
 Parquet has no transactions, so a table (or stored report) is a folder of
-immutable versions plus a small pointer file naming the current one. A writer
-fills a new version folder completely and only then rewrites the pointer, so
-readers see either the old or the new version, never a half-written one.
+immutable versions plus small numbered pointer files, of which the newest names
+the current version. A writer fills a new version folder completely and only
+then adds a pointer, so readers see either the old or the new version, never a
+half-written one, and a writer that stops at any point leaves the old one.
 Version folders are never overwritten; each write takes a new unique name.
 """
 
@@ -12,7 +13,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_tag(when: _dt.datetime | None = None) -> str:
@@ -32,12 +35,24 @@ def write_folder(df: DataFrame, root: str, name: str, tag: str | None = None,
     return folder
 
 
+POINTER = "name string, path string, number long"
+
+
+def _newest_pointer(spark: SparkSession, root: str, name: str):
+    pointers = spark.read.schema(POINTER).json(f"{root.rstrip('/')}/{name}/_current")
+    return pointers.orderBy(F.coalesce("number", F.lit(0)).desc()).first()
+
+
 def point(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
     """Make each named folder the current version of its table."""
     for name, folder in folders.items():
-        spark.createDataFrame([(name, folder)], "name string, path string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{root.rstrip('/')}/{name}/_current")
+        try:
+            last = _newest_pointer(spark, root, name)
+        except AnalysisException:  # the first version
+            last = None
+        number = (last["number"] or 0) + 1 if last else 1
+        spark.createDataFrame([(name, folder, number)], POINTER).coalesce(1).write.mode("append").json(
+            f"{root.rstrip('/')}/{name}/_current")
 
 
 def write_all(dfs: dict[str, DataFrame], root: str, tag: str | None = None) -> dict[str, str]:
@@ -62,5 +77,4 @@ def write_version(df: DataFrame, root: str, name: str, tag: str | None = None,
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of ``name`` under ``root``."""
-    pointer = spark.read.json(f"{root.rstrip('/')}/{name}/_current").first()
-    return spark.read.parquet(pointer["path"])
+    return spark.read.parquet(_newest_pointer(spark, root, name)["path"])

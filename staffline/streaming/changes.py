@@ -36,7 +36,7 @@ def current_or_seed(spark: SparkSession, root: str, name: str, seed_dir: str) ->
 
 def _commit_record(spark: SparkSession, root: str, epoch: int):
     try:
-        return spark.read.json(f"{root}/_commits/epoch={epoch}").collect()
+        return spark.read.schema("name string, path string").json(f"{root}/_commits/epoch={epoch}").collect()
     except AnalysisException:
         return None
 
@@ -54,9 +54,10 @@ def process_batch(spark: SparkSession, requests: DataFrame, epoch: int, root: st
     tag = f"e{epoch:08d}-{new_tag()}"
     outputs = {**tables, "rejects": rejects, "batch_summary": summary}
     folders = {name: write_folder(df, root, name, tag) for name, df in outputs.items()}
-    # The commit record is written last: it names the complete folders.
+    # The commit record is written last: it names the complete folders. A stop
+    # while it is written leaves a folder without it, which the retry fills.
     spark.createDataFrame(list(folders.items()), "name string, path string").coalesce(1).write.mode(
-        "errorifexists").json(f"{root}/_commits/epoch={epoch}")
+        "append").json(f"{root}/_commits/epoch={epoch}")
     point(spark, root, folders)
 
 

@@ -34,7 +34,7 @@ WINDOW = 16                # tokens that an error is carried back in training
 STREAMS = 64               # texts read side by side in training
 TRAINING_TOKENS = 600_000  # the most tokens of the sample that trains the network
 TRAINING_TEXTS = 4000      # about as many documents are looked at for it
-SCORE_BYTES = 12 << 20
+SCORE_BYTES = 4 << 20
 
 END = np.uint64(1)         # stands for the end of a text among word hashes
 HEAD = CLASSES * CLASS_WORDS
@@ -54,9 +54,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         kept.append((END[None], np.array([part.num_rows])))
         kept.append(np.unique(split_words(part.column("text"), NOT_SPACE).hashes, return_counts=True))
-        if len(kept) > 12:
+        if len(kept) > 6:
             kept = [merged()]
-            if len(kept[0][0]) > 2_000_000:  # enough for one task's memory
+            if len(kept[0][0]) > 500_000:  # enough for one task's memory
                 yield rows(*kept.pop())
     if kept:
         yield rows(*merged())

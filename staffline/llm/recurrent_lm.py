@@ -314,7 +314,7 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     fields = [StructField("n_tokens", LongType()), StructField("n_found", LongType()), StructField("logs", DoubleType()),
               StructField("network", DoubleType()), StructField("rare", ArrayType(LongType()))]
-    rows = checkpointed(map_texts(docs.select("doc_id", "text"), "text", fields, work, SCORE_BYTES)
+    rows = checkpointed(map_texts(docs, "text", fields, work, SCORE_BYTES, ["doc_id"])
                         .select("row.doc_id", *[f.name for f in fields])
                         .withColumn("id", F.monotonically_increasing_id()))
     # The counts of the other words come by a join; unseen words have none.

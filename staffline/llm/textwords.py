@@ -8,7 +8,7 @@ Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -160,14 +160,15 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
-def map_texts(df, text: str, fields: list, work: Callable, max_bytes: int = SLICE_BYTES):
+def map_texts(df, text: str, fields: list, work: Callable, max_bytes: int = SLICE_BYTES,
+              carried: Sequence[str] | None = None):
     """Add columns that ``work`` makes from column ``text``.
 
-    Returns ``row`` (a struct of all columns of ``df``, whatever their names)
+    Returns ``row`` (a struct of the ``carried`` columns of ``df``, by default all, whatever their names)
     and ``fields``; ``work`` gets an Arrow array of texts and returns one Arrow
     array or list per field. Rows stay in their partitions.
     """
-    row = F.struct(*[df[f"`{c}`"] for c in df.columns])
+    row = F.struct(*[df[f"`{c}`"] for c in carried or df.columns])
     frame = df.select(row.alias("row"), df[f"`{text}`"].alias("text"))
     schema = StructType([frame.schema["row"], *fields])
 

@@ -17,8 +17,14 @@ from staffline.operators.ranking import checkpoint_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it."""
-    found = language_id.with_language(docs, language_id.learn_profiles(docs))
+    """Drop documents that have no language: those without text, or without a
+    letter in it. All others stay, whatever their language and however well its
+    profile fits. If no document with letters names its language, all of them
+    make up one profile."""
+    profiles = language_id.learn_profiles(docs)
+    if not profiles.languages:
+        profiles = language_id.learn_profiles(docs.withColumn("lang", F.lit("unnamed")))
+    found = language_id.with_language(docs, profiles)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 

@@ -120,3 +120,17 @@ def test_pipeline(spark, odd):
         kept = stage(spark, docs, odd)
         assert kept.schema == docs.schema
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_language_stage_drops_only_texts_without_letters(spark):
+    import corpus_pipeline
+
+    texts = ["some words", "123 !!", None, "語", "", "É"]
+    for language in (None, "en"):
+        # A language on a text without letters teaches nothing.
+        for named in (0, 1):
+            rows = [(k, t, language if k == named else None) for k, t in enumerate(texts)]
+            docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+            kept = corpus_pipeline.known_language(spark, docs, "")
+            assert kept.schema == docs.schema
+            assert sorted(kept.collect()) == [rows[0], rows[3], rows[5]]

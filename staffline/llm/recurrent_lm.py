@@ -5,19 +5,23 @@ form classes: the network gives the probability of a class and of the word in
 it. All other words share two more classes, in which a word's probability comes
 from its count. So every text gets a probability, whatever its words.
 
-A bounded sample trains the network (numpy, backpropagation through windows of
-a fixed length). Scoring runs in tasks, many documents side by side, and carries
-the network's state from window to window to a document's end.
+All training documents train the network (numpy, backpropagation through
+windows of a fixed length). Tasks train from the same weights, each on its own
+documents; then the weights are averaged for the next round. Scoring runs in
+tasks too, many documents side by side, and carries the network's state from
+window to window to a document's end.
 """
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
@@ -31,9 +35,10 @@ FREQUENT_WORDS = 1 << 19   # words whose counts all executors get; others are jo
 CLASSES, CLASS_WORDS = 32, 32
 HIDDEN = 24
 WINDOW = 16                # tokens that an error is carried back in training
-STREAMS = 64               # texts read side by side in training
-TRAINING_TOKENS = 600_000  # the most tokens of the sample that trains the network
-TRAINING_TEXTS = 4000      # about as many documents are looked at for it
+STREAMS = 64               # texts read side by side in training at least
+LONGEST_STREAM = 1024      # tokens of a stream, before more are read side by side
+PASSES = 2                 # how often training reads each document
+SHARES = 4                 # rounds of a pass, each over other documents
 SCORE_BYTES = 4 << 20
 
 END = np.uint64(1)         # stands for the end of a text among word hashes
@@ -136,6 +141,9 @@ class GatedNetwork:
     ``to_word`` turn a state into scores of classes and of a class's words.
     """
 
+    end = 0    # kind of a text's end
+    steps = 0  # training steps so far; they get smaller
+
     def __init__(self, counts: np.ndarray, frequent: float, rare: float, seed: int = 1) -> None:
         rng = np.random.default_rng(seed)
         small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
@@ -198,38 +206,50 @@ class GatedNetwork:
             notes.append(note)
         back = self.log_probability(np.concatenate(states), window[1:].ravel(), slopes).reshape(len(notes), -1, HIDDEN)
         later = np.zeros_like(state)
-        for (kinds, before, keep, reset, new, carried), own in zip(reversed(notes), back[::-1]):
+        entered = np.empty((len(notes), len(state), 3 * HIDDEN), state.dtype)
+        for at in range(len(notes) - 1, -1, -1):
+            (_, before, keep, reset, new, carried), own = notes[at], back[at]
             later = later + own
             d_new = later * (1 - keep) * (1 - new * new)
             d_keep = later * (before - new) * keep * (1 - keep)
             d_reset = d_new * carried * reset * (1 - reset)
-            np.add.at(slopes["enter"], kinds, np.concatenate([d_keep, d_reset, d_new], 1))
+            entered[at] = np.concatenate([d_keep, d_reset, d_new], 1)
             d_carry = np.concatenate([d_keep, d_reset, d_new * reset], 1)
             slopes["carry"] += before.T @ d_carry
             later = later * keep + d_carry @ self.weights["carry"].T
+        kinds = window[:-1].ravel()
+        order = np.argsort(kinds, kind="stable")
+        kinds = kinds[order]
+        first = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1]))
+        slopes["enter"][kinds[first]] = np.add.reduceat(entered.reshape(-1, 3 * HIDDEN)[order], first)
         return slopes, state
 
-    def fit(self, tokens: np.ndarray, rounds: int = 2, rate: float = 0.01) -> GatedNetwork:
-        """Train on one long row of token kinds, cut into streams."""
-        length = len(tokens) // STREAMS
-        if length < 2:
-            return self
-        streams = tokens[:length * STREAMS].reshape(STREAMS, length).T
+    def fit(self, rows: Iterable[np.ndarray], rate: float = 0.01) -> int:
+        """Train on long rows of token kinds, each cut into streams that are read
+        side by side. Returns the number of tokens."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        count = 0
-        for _ in range(rounds):
-            state = np.zeros((STREAMS, HIDDEN), np.float32)
-            for low in range(0, length - 1, WINDOW):
-                slopes, state = self.gradients(streams[low:low + WINDOW + 1], state)
+        count = total = 0
+        for tokens in rows:
+            total += len(tokens)
+            # Streams of equal length that leave no token out; some overlap by one.
+            streams = max(1, min(STREAMS, len(tokens) // WINDOW), len(tokens) // LONGEST_STREAM)
+            length = -(-len(tokens) // streams)
+            first = np.arange(streams) * len(tokens) // streams
+            laid = np.append(self.end, tokens)[first + np.arange(length + 1)[:, None]]
+            state = np.zeros((streams, HIDDEN), np.float32)
+            for low in range(0, length, WINDOW):
+                slopes, state = self.gradients(laid[low:low + WINDOW + 1], state)
                 count += 1
+                self.steps += 1
+                size = rate / (1 + self.steps / 300) / (1 - 0.9 ** count)
                 for k, slope in slopes.items():
                     mean, square = moments[k]
-                    slope /= STREAMS * WINDOW
+                    slope /= streams * WINDOW
                     mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    self.weights[k] -= (rate / (1 + count / 300)) * (mean / (1 - 0.9 ** count)) / (
-                        np.sqrt(square / (1 - 0.99 ** count)) + 1e-8)
-        return self
+                    slope *= slope
+                    square += 0.01 * (slope - square)
+                    self.weights[k] -= size * mean / (np.sqrt(square / (1 - 0.99 ** count)) + 1e-8)
+        return total
 
     def score(self, kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log10 probability of each text. Text k has the tokens from
@@ -266,24 +286,49 @@ def with_ends(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarra
     return hashes, *words.find(hashes), first
 
 
-def learn_network(docs: DataFrame, words: Vocabulary) -> GatedNetwork:
-    """Train on a sample of ``docs``: documents whose id's hash falls in a share
-    that holds about 4,000 of them, up to 600,000 tokens."""
+def _sum_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[str, list] = {}
+    for batch in batches:
+        for name, n, values in zip(*(batch.column(c) for c in ("name", "n", "values"))):
+            own = total.setdefault(name.as_py(), [0, 0.0])
+            own[0] += n.as_py()
+            own[1] = own[1] + n.as_py() * np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+    for name, (n, values) in total.items():
+        yield pa.RecordBatch.from_pydict({"name": [name], "n": [n], "values": [(values / n).astype(np.float32).tobytes()]})
+
+
+def learn_network(docs: DataFrame, vocabulary: Broadcast) -> GatedNetwork:
+    """Train on all ``docs``. In each round every task trains on its documents of
+    one share, from the same weights; their mean, by tokens, starts the next round."""
+    words = vocabulary.value
     order = np.argsort(words.kinds, kind="stable")
     head = order[:np.searchsorted(words.kinds[order], FREQUENT)]
     own = int(words.counts[head].sum())
     known = int(words.counts.sum())
     network = GatedNetwork(words.counts[head].astype(float), known - own, words.tokens - known)
     network.end = int(words.find(END[None])[1][0])
-    share = max(1, docs.count() // TRAINING_TEXTS)
-    parts, size = [], 0
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
-    for row in sample.toLocalIterator():
-        parts.append(with_ends(pa.array([row.text], pa.string()), words)[2])
-        size += len(parts[-1])
-        if size >= TRAINING_TOKENS:
-            break
-    return network.fit(np.concatenate(parts)[:TRAINING_TOKENS]) if parts else network
+    schema = "name string, n long, values binary"
+    for turn in range(PASSES * SHARES):
+        shared = docs.sparkSession.sparkContext.broadcast(network)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = copy.deepcopy(shared.value)
+            n = own.fit(with_ends(part.column("text"), vocabulary.value)[2] for part in slices(batches, "text", SCORE_BYTES))
+            if n:
+                made = own.weights | {"steps": np.array([own.steps], np.float32)}
+                yield pa.RecordBatch.from_pydict({"name": list(made), "n": [n] * len(made),
+                                                  "values": [w.tobytes() for w in made.values()]})
+
+        part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)) == turn % SHARES).select("text")
+        found = part.mapInArrow(train, schema).repartition("name").mapInArrow(_sum_weights, schema).collect()
+        for r in found:
+            values = np.frombuffer(r["values"], np.float32)
+            if r["name"] == "steps":
+                network.steps = float(values[0])
+            else:
+                network.weights[r["name"]] = values.reshape(network.weights[r["name"]].shape).copy()
+        shared.unpersist()
+    return network
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -297,11 +342,12 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = checkpointed(word_counts(training))
     words = vocabulary(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((words, learn_network(training, words)))
+    vocabulary_shared = docs.sparkSession.sparkContext.broadcast(words)
+    network_shared = docs.sparkSession.sparkContext.broadcast(learn_network(training, vocabulary_shared))
     whole = math.log10(words.tokens + SMOOTHING * (words.words + 1))
 
     def work(texts: pa.Array) -> list:
-        words, network = shared.value
+        words, network = vocabulary_shared.value, network_shared.value
         hashes, slots, kinds, first = with_ends(texts, words)
         logs = np.where(kinds == RARE, 0, words.logs[slots])
         total = lambda x: np.add.reduceat(x, first[:-1])

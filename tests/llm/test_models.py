@@ -200,6 +200,22 @@ def test_scores_of_odd_rows(spark):
     assert recurrent_lm.scored(docs.limit(0), docs).count() == 0
 
 
+def test_every_document_teaches_the_network(spark):
+    half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.when(half, "a b " * 20).otherwise("c d " * 20).alias("text"))
+    rows = recurrent_lm.scored(docs.where("doc_id < 20"), docs).collect()
+    assert len({round(r.base_score, 3) for r in rows}) == 2
+    assert all(r.score > 0.5 * r.base_score for r in rows)
+
+
+def test_training_leaves_no_token_out():
+    for size in (1, 15, 100, 5000):
+        network, seen = recurrent_lm.GatedNetwork(np.ones(recurrent_lm.HEAD), 1, 1), set()
+        network.gradients = lambda window, state: (seen.update(window[1:].ravel().tolist()), ({}, state))[1]
+        assert network.fit([np.arange(1, size + 1)]) == size
+        assert seen == set(range(1, size + 1))
+
+
 def test_word_probabilities_sum_to_one():
     counts = np.arange(2000, 0, -1)
     network = recurrent_lm.GatedNetwork(counts[:recurrent_lm.HEAD].astype(float), 50, 7)

@@ -24,7 +24,7 @@ from staffline.llm.textwords import NOT_SPACE, byte_set, map_texts, text_buffer,
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS, "secret")
 LABELLED_WORDS = 100_000  # the most labelled words that a model learns from
-LEAST_DIGITS = 4          # what a found span must hold at least
+BLOCK_WORDS = 200_000     # words whose lines are decoded at once
 
 # Local parts are looked for backwards from each @, so that long runs without
 # one cost nothing.
@@ -85,11 +85,13 @@ for _k, _table in enumerate((byte_set((97, 122)), byte_set((65, 90)), byte_set((
     _SHAPES[_table] |= 1 << _k
 _SHAPE_BITS = 13
 _LENGTHS = np.array([2, 3, 5, 8, 12, 16, 20, 28, 40])
-_FEATURES = _SHAPE_BITS + len(_LENGTHS) + 1 + 4
+_FEATURES = _SHAPE_BITS + len(_LENGTHS) + 1 + 4 + 5
 
 
 def word_shapes(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Shape features of words: kinds of characters, length and share of digits."""
+    """Shape features of words: kinds of characters, length, share of digits, and
+    how often small letters, capitals and digits take turns. A small letter after
+    a capital is no turn, so names made of several words have few."""
     out = np.zeros((len(starts), _FEATURES), np.float32)
     if not len(starts):
         return out
@@ -102,6 +104,11 @@ def word_shapes(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     out[rows, _SHAPE_BITS + np.searchsorted(_LENGTHS, length, "right")] = 1
     digits = np.add.reduceat(((padded >> 2) & 1).astype(np.int64), spans)[::2]
     out[rows, _SHAPE_BITS + len(_LENGTHS) + 1 + np.minimum(3, 4 * digits // np.maximum(length, 1))] = 1
+    kind = padded & 7
+    turn = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & ~((kind[:-1] == 2) & (kind[1:] == 1))
+    before = np.append(0, np.cumsum(turn, dtype=np.int32))
+    turns = before[ends - 1] - before[starts]
+    out[rows, _FEATURES - 5 + np.where(turns == 0, 0, 1 + np.minimum(3, 8 * turns // length))] = 1
     return out
 
 
@@ -205,7 +212,13 @@ def example_lines(lines: int = 400, seed: int = 7) -> Iterator[tuple[int, str, s
         w = word()
         return pick(w, w, w, w, w.upper(), w.capitalize(), w + pick(".", ",", "!!", "***", "%%%", "###", "&&&", "$$$"), "|", "=",
                     digits(rng.integers(1, 5)), digits(2) + "%", "(" + w + ")", digits(4) + "-" + digits(2), digits(1) + "." + digits(1),
-                    word() + "-" + word(), "http://" + word() + ".org/" + digits(3), '"' + w + '"', w + digits(1))
+                    word() + "-" + word(), "http://" + word() + ".org/" + digits(3), '"' + w + '"', w + digits(1), long())
+
+    def long() -> str:
+        parts = [word(3) for _ in range(rng.integers(2, 7))]
+        return pick(word(12, 50), word(12, 50).upper(), "".join(p.capitalize() for p in parts), pick("_", "-", "/", ".").join(parts),
+                    "https://www." + word(3) + ".com/" + "/".join(parts), pick(*"-=*_#.xé") * int(rng.integers(3, 60)), "@" + word(3), "+", "+" + word(),
+                    "(" + digits(1) + ")", parts[0] + "@", "語" * int(rng.integers(1, 20)), word(2, 14).upper() + ".!!", word(2, 14).upper() + "!!", word(12, 30) + digits(rng.integers(1, 5)))
 
     def email() -> list[str]:
         return [pick(word(), word() + "." + digits(2)) + "@" + word(3) + pick(".", digits(1) + ".") + word(2, 4)]
@@ -222,7 +235,7 @@ def example_lines(lines: int = 400, seed: int = 7) -> Iterator[tuple[int, str, s
 
     def secret() -> list[str]:
         signs = list(pick("0123456789abcdef", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-        key = "".join(rng.choice(signs, rng.integers(20, 48))) + digits(2)
+        key = "".join(rng.choice(signs, rng.integers(20, 50)))
         return [pick("", '"', "'") + key + pick("", '"', '",', "'")]
 
     for k in range(lines):
@@ -233,6 +246,8 @@ def example_lines(lines: int = 400, seed: int = 7) -> Iterator[tuple[int, str, s
             if label != "other":
                 for w in {"email": email, "ip": ip, "card": card, "phone": phone, "secret": secret}[label]():
                     yield k, w, label
+            if label == "phone" and rng.random() < 0.3:
+                yield k, *ip(), "ip"
             yield k, plain(), "other"
 
 
@@ -262,8 +277,7 @@ _TRIM = " \t.,;:!?\"'`*#$%&|=<>[]{}"
 
 def field_spans(texts: pa.Array, field: ShapeField) -> list[list[tuple[str, int, int]]]:
     """Spans that the field finds in each text: (kind, start, end) in characters.
-    Signs around a find don't belong to it. As a find must hold four digits,
-    lines with fewer are passed over."""
+    Signs around a find don't belong to it."""
     buffer, offsets = text_buffer(texts)
     out: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
     if not len(buffer):
@@ -271,15 +285,15 @@ def field_spans(texts: pa.Array, field: ShapeField) -> list[list[tuple[str, int,
     new_line = buffer == 10
     new_line[offsets[:-1][offsets[:-1] < len(buffer)]] = True
     line_start = np.flatnonzero(new_line)
-    digits = np.add.reduceat(((buffer >= 48) & (buffer <= 57)).astype(np.int32), line_start)
-    wanted = digits >= LEAST_DIGITS
-    if not wanted.any():
-        return out
     starts, ends = word_bounds(buffer, offsets, NOT_SPACE)
     line = np.searchsorted(line_start, starts, "right") - 1
-    keep = wanted[line]
-    starts, ends, line = starts[keep], ends[keep], line[keep]
-    labels = field.decode(with_neighbours(word_shapes(buffer, starts, ends), line), line)
+    if not len(line):
+        return out
+    shapes = word_shapes(buffer, starts, ends)
+    # Blocks of whole lines; a longer line is a block of its own.
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    cuts = np.append(first[np.append(True, first[1:] // BLOCK_WORDS != first[:-1] // BLOCK_WORDS)], len(line))
+    labels = np.concatenate([field.decode(with_neighbours(shapes[a:b], line[a:b]), line[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
     first = np.flatnonzero((labels > 0) & np.append(True, (labels[1:] != labels[:-1]) | (line[1:] != line[:-1])))
     for a in first.tolist():
         b = a
@@ -289,7 +303,7 @@ def field_spans(texts: pa.Array, field: ShapeField) -> list[list[tuple[str, int,
         text = int(np.searchsorted(offsets, low, "right")) - 1
         found = buffer[low:int(ends[b])].tobytes().decode("utf-8", "replace")
         inner = found.strip(_TRIM)
-        if len(_DIGIT.findall(inner)) >= LEAST_DIGITS:
+        if inner:
             before = buffer[int(offsets[text]):low]
             start = int(((before & 0xC0) != 0x80).sum()) + len(found) - len(found.lstrip(_TRIM))
             out[text].append((LABELS[labels[a]], start, start + len(inner)))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,16 @@ def test_personal_data_in_documents(spark):
     assert got[len(ODD)] == "é mail <EMAIL> or <PHONE> now" and got[len(ODD) + 1] == 'token = "<SECRET>" x'
 
 
+def test_secrets_with_few_digits():
+    # Invented keys, and words that are none.
+    keys = ["qGzRbXwTnKcVhLpJdMsY", "vT7kQxRmZbWcHnLpJdFs", "Xk2PqLmWzRtYbN9vCsGh"]
+    plain = ["internationalisation", "INTERNATIONALISATION", "getElementsByClassName", "https://www.example.com/about/people",
+             "some_long_name_of_a_table", "-" * 40, "語" * 20, "@someone", "a+b"]
+    texts = [f"the key {k} is new" for k in keys] + [f"see {w} for more\nand {w}" for w in plain]
+    found = personal_data.field_spans(pa.array(texts), personal_data.default_field())
+    assert found == [[("secret", 8, 28)]] * len(keys) + [[]] * len(plain)
+
+
 def test_query_of_personal_data(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for r in personal_data.document_personal_data(spark, sf001).collect():

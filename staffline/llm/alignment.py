@@ -18,7 +18,6 @@ of the others are joined.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,13 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField
 
 from staffline.llm.bytepieces import PieceTable, default_tokenizer
+from staffline.llm.stored import stored
 from staffline.llm.textwords import map_texts, mixed, slices, span_hashes, text_buffer
-from staffline.operators.ranking import checkpoint_dir
 
 FREQUENT_PAIRS = 1 << 20  # pairs of ids whose counts all executors get; others are joined
-KNOWN_SEGMENTS = 1 << 19  # segments whose pieces a worker remembers
+KNOWN_SEGMENTS = 1 << 18  # segments whose pieces a worker remembers
 LANE_BYTES = 2048
-TEXT_BYTES = 2 << 20      # text that is aligned at once
+TEXT_BYTES = 1 << 20      # text that is aligned at once
 
 _CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -57,15 +56,15 @@ class Pieces:
                       for k, x in zip(ids, names)]
         self.sizes = np.array([len(x) for x in self.bytes])
         self.parted = not any(" " in x.replace("▁", " ").lstrip(" ") for x in names)
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
 
-    def _encode(self, segment: bytes) -> np.ndarray:
+    def _encode(self, segment: bytes) -> bytes:
         """Pieces of a segment, which starts with the blank that the model adds
         itself; none if they don't spell the segment."""
         # The model adds no blank to nothing: a last single blank is a piece of its own.
         found = self.model.encode(segment[1:].decode()) if len(segment) > 1 else [self.model.piece_to_id("▁")]
         same = b"".join([self.bytes[k] for k in found]) == segment
-        return np.array(found if same else [], np.int32)
+        return np.array(found if same else [], np.int32).tobytes()
 
     def ids(self, buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all texts, one after the other, and whether each text is spelled by its own."""
@@ -88,8 +87,8 @@ class Pieces:
                 if high - low <= 64:
                     self.known[key] = own
             found.append(own)
-        sizes = np.array([len(x) for x in found])
-        flat, counts = spread(np.concatenate(found), sizes, place)
+        sizes = np.array([len(x) for x in found]) // 4
+        flat, counts = spread(np.frombuffer(b"".join(found), np.int32), sizes, place)
         fine = np.add.reduceat(counts == 0, np.searchsorted(starts, offsets[:-1])) == 0
         return flat, fine
 
@@ -279,15 +278,12 @@ def aligned(docs: DataFrame, a: str | None = None, b: str | None = None, most: i
     fields = [*[StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups")],
               StructField("groups_sha256", StringType()), StructField("links", BinaryType())]
     made = map_texts(docs, "text", fields, lambda texts: aligner(a, b).align(texts), TEXT_BYTES, ["doc_id"])
-    folder = f"{checkpoint_dir(spark)}/aligned-{uuid.uuid4()}"
-    made.select("row.doc_id", *[f.name for f in fields]).withColumn("id", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    rows = stored(made.select("row.doc_id", *[f.name for f in fields]).withColumn("id", F.monotonically_increasing_id()))
 
     counts = (rows.select("links").mapInArrow(lambda batches: _count_pairs(batches, kind), "pair long, n long")
               .groupBy("pair").agg(F.sum("n").alias("n")))
     top = F.max("n").over(Window.partitionBy(F.col("pair") % n_b))
-    counts.withColumn("best", F.col("n") == top).write.parquet(f"{folder}-pairs")
-    counts = spark.read.parquet(f"{folder}-pairs")
+    counts = stored(counts.withColumn("best", F.col("n") == top))
     frequent = counts.orderBy(F.col("n").desc(), "pair").limit(most).toArrow()
     table = spark.sparkContext.broadcast(PairTable(*[frequent[c].to_numpy() for c in ("pair", "n", "best")], most))
 

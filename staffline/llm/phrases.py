@@ -6,12 +6,13 @@ the next length:
 
 1. Merge-join the relation with itself: where a frequent phrase starts at two
    adjacent words of a piece, one that is a word longer starts at the first.
-2. Count the longer phrases over the corpus.
-3. Semi-join the occurrences with those that are frequent, and store what is left.
+2. Group the longer phrases by a short code and count each group over the corpus.
+3. Semi-join the occurrences with the frequent groups, and store what is left.
+4. Count the phrases left one by one.
 
 The relation of single words is the corpus itself. The semi-join goes through a
 bitmap of fixed size that all executors get: it keeps every frequent phrase and
-few others, and the exact counts that follow drop those.
+few others, which the last step drops.
 
 Words are numbers from the first count on, with the text's language in them, so
 languages are counted apart without being handled one by one.
@@ -28,6 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffline.llm.stored import stored
 from staffline.llm.textwords import LOWER, byte_set, mixed, slices, split_words, window_hashes
 from staffline.operators.ranking import checkpointed
 
@@ -36,6 +38,7 @@ LONGEST = 5            # words of a phrase
 TOP = 2000             # phrases returned of each language
 BITMAP_BITS = 27       # 16 MB
 LOCAL_PHRASES = 2_000_000  # distinct phrases that one task counts before it passes them on
+SHARE_PHRASES = 1 << 23    # occurrences whose codes one task sums up
 
 #: Products of counts may pass 64 bits, so they are decimals.
 SCORE = ("(1000BD * CAST(a AS DECIMAL(17,0)) * CAST(total AS DECIMAL(17,0)))"
@@ -52,25 +55,35 @@ def _language_codes(langs: pa.Array) -> np.ndarray:
 
 
 def numbered_words(part: pa.RecordBatch):
-    """Words of a slice of texts, each one's number, and its place. Places of
-    neighbours in a piece follow each other; between pieces one is left out."""
+    """Words of a slice of texts, the text and number of each, and whether it
+    follows the word before it in the same piece."""
     words = split_words(part.column("text"), _WORD)
     text = np.repeat(np.arange(part.num_rows), np.diff(words.first))
     numbers = mixed(words.hashes ^ _language_codes(part.column("lang"))[text]).view(np.int64)
-    breaks = np.append(0, np.cumsum(_BREAK[words.buffer]))[words.starts] + text
-    gaps = np.cumsum(np.append(0, breaks[1:] != breaks[:-1])) if len(text) else text
-    return words, text, numbers, np.arange(len(text)) + gaps
+    piece = np.append(0, np.cumsum(_BREAK[words.buffer]))[words.starts] + text
+    return words, text, numbers, np.append(False, piece[1:] == piece[:-1])[:len(text)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["lang", "word", "number"]
+    kept: list[pa.Table] = []
+
+    def merged() -> pa.Table:
+        return pa.concat_tables(kept).group_by(names).aggregate([("n", "sum")]).rename_columns([*names, "n"])
+
     for part in slices(batches, "text"):
         words, text, numbers, _ = numbered_words(part)
         found, example, n = np.unique(numbers, return_index=True, return_counts=True)
         lower = LOWER[words.buffer].tobytes()
         spelled = [lower[a:b].decode() for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [part.column("lang").take(pa.array(text[example])).cast(pa.string()), pa.array(spelled, pa.string()), pa.array(found),
-             pa.array(n)], names=["lang", "word", "number", "n"])
+        kept.append(pa.table([part.column("lang").take(pa.array(text[example])).cast(pa.string()),
+                              pa.array(spelled, pa.string()), pa.array(found), pa.array(n)], names=[*names, "n"]))
+        if len(kept) > 6:
+            kept = [merged()]
+            if kept[0].num_rows > 500_000:  # enough for one task's memory
+                yield from kept.pop().to_batches()
+    if kept:
+        yield from merged().to_batches()
 
 
 def phrase_hashes(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -79,112 +92,158 @@ def phrase_hashes(numbers: np.ndarray, size: int) -> np.ndarray:
     return window_hashes(padded, size)
 
 
-def starts_of_longer(at: np.ndarray, begins: np.ndarray) -> np.ndarray:
+def starts_of_longer(follows: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Merge-join of a relation with itself: where phrases begin at two adjacent words."""
-    return np.flatnonzero(begins[:-1] & begins[1:] & (at[1:] == at[:-1] + 1))
-
-
-class PhraseCounter:
-    """Counts phrases of one task, by hash, with an example of each."""
-
-    def __init__(self, size: int) -> None:
-        self.size = size
-        self.found: list[tuple[np.ndarray, ...]] = []
-        self.rows = 0
-
-    def add(self, numbers: np.ndarray, first: np.ndarray) -> None:
-        hashes, example, n = np.unique(phrase_hashes(numbers, self.size)[first], return_index=True, return_counts=True)
-        self.found.append((hashes, n, numbers[first[example][:, None] + np.arange(self.size)]))
-        self.rows += len(hashes)
-
-    def take(self) -> pa.RecordBatch:
-        hashes, n, words = (np.concatenate(x) for x in zip(*self.found))
-        self.found, self.rows = [], 0
-        hashes, example, place = np.unique(hashes, return_index=True, return_inverse=True)
-        n = np.bincount(place, n, len(hashes)).astype(np.int64)
-        columns = [pa.array(np.ascontiguousarray(words[example, k])) for k in range(self.size)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=[*_columns(self.size), "n"])
+    return np.flatnonzero(begins[:-1] & begins[1:] & follows[1:])
 
 
 def _columns(size: int) -> list[str]:
     return [f"w{k}" for k in range(size)]
 
 
-def counted(source: DataFrame, read: Callable, size: int, least: int) -> DataFrame:
-    """Frequent phrases of ``size`` words: w0, w1, ... and n. ``read`` turns
-    batches of ``source`` into words, places and begins of the shorter phrases."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(size)
-        for numbers, at, begins in read(batches):
-            counter.add(numbers, starts_of_longer(at, begins))
-            if counter.rows > LOCAL_PHRASES:
-                yield counter.take()
-        if counter.rows:
-            yield counter.take()
+def _merge_counts(kept: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sum the counts (last) of equal keys (first); other values are examples."""
+    keys, *examples, n = (np.concatenate(x) for x in zip(*kept))
+    keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, *(x[first] for x in examples), np.bincount(place, n, len(keys)).astype(np.int64)
 
-    names = _columns(size)
-    found = source.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
-    return checkpointed(found.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+def code_mask(words: int) -> np.uint64:
+    """The part of a phrase's hash that is its code, longer for a corpus of more words."""
+    return np.uint64((1 << 32 + (words // SHARE_PHRASES).bit_length()) - 1)
 
 
-def bitmap(frequent: DataFrame, size: int) -> Broadcast:
-    """Bits for the hashes of frequent phrases. However many there are, the
-    bitmap has the same size; a fuller one only lets more others through."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.stack([batch.column(c).to_numpy() for c in _columns(size)], 1)
-            hashes = phrase_hashes(words.ravel(), size)[::size] & np.uint64((1 << BITMAP_BITS) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((hashes >> np.uint64(6)).astype(np.int32)),
-                 pa.array((np.uint64(1) << (hashes & np.uint64(63))).view(np.int64))], names=["slot", "bits"])
+def crowded(source: DataFrame, read: Callable, size: int, least: int, words: int) -> Broadcast:
+    """Bitmap of the codes of phrases of ``size`` words that may occur ``least`` times.
 
-    found = frequent.select(*_columns(size)).mapInArrow(bits, "slot int, bits long").groupBy("slot").agg(
-        F.bit_or("bits").alias("bits")).toArrow()
+    Most phrases of a corpus are rare. So only their codes are counted first: a
+    code is the end of a phrase's hash, sent as a share (its high bits) and 32
+    low bits, and a count is never sent higher than ``least``. ``read`` turns
+    batches of ``source`` into words, flags and begins of the shorter phrases.
+    """
+    mask = code_mask(words)
+    small = np.min_scalar_type(least)
+
+    def packed(codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        shares = (codes >> np.uint64(32)).astype(np.int32)
+        first = np.flatnonzero(np.append(True, shares[1:] != shares[:-1]))
+        ends = [*first[1:].tolist(), len(codes)]
+        low, n = codes.astype(np.uint32), np.minimum(n, least).astype(small)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shares[first]), *(pa.array([x[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary()) for x in (low, n))],
+            names=["share", "codes", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[tuple[np.ndarray, ...]] = []
+        for numbers, follows, begins in read(batches):
+            codes = phrase_hashes(numbers, size)[starts_of_longer(follows, begins)] & mask
+            kept.append(np.unique(codes, return_counts=True))
+            if sum(len(x[0]) for x in kept) > LOCAL_PHRASES:
+                kept = [_merge_counts(kept)]
+                if len(kept[0][0]) > LOCAL_PHRASES:
+                    yield packed(*kept.pop())
+        if any(len(x[0]) for x in kept):
+            yield packed(*_merge_counts(kept))
+
+    def add(rows: pa.Table) -> pa.Table:
+        codes, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("codes", np.uint32), ("counts", small)))
+        codes, n = _merge_counts([(codes, n)])
+        high = rows["share"][0].as_py() << 32
+        return _bits(codes[n >= least].astype(np.uint64) | np.uint64(high))
+
+    sums = (source.mapInArrow(count, "share int, codes binary, counts binary")
+            .groupBy("share").applyInArrow(add, "slot int, bits long"))
+    return _bitmap(sums)
+
+
+def _bits(hashes: np.ndarray) -> pa.Table:
+    """Where the bitmap has the bits of these hashes."""
+    places = np.unique(mixed(hashes) & np.uint64((1 << BITMAP_BITS) - 1))
+    slots, first = np.unique((places >> np.uint64(6)).astype(np.int32), return_index=True)
+    bits = np.bitwise_or.reduceat(np.uint64(1) << (places & np.uint64(63)), first) if len(first) else places
+    return pa.table({"slot": slots, "bits": bits.view(np.int64)})
+
+
+def _bitmap(sums: DataFrame) -> Broadcast:
+    """However many phrases are frequent, the bitmap has the same size; a fuller
+    one only lets more others through."""
+    found = sums.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
     table[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return frequent.sparkSession.sparkContext.broadcast(table)
+    return sums.sparkSession.sparkContext.broadcast(table)
 
 
-def in_bitmap(table: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
-    """Whether the phrase at each word may be frequent."""
-    hashes = phrase_hashes(numbers, size) & np.uint64((1 << BITMAP_BITS) - 1)
-    return (table[hashes >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+def _in_bitmap(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = mixed(hashes) & np.uint64((1 << BITMAP_BITS) - 1)
+    return (table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
 
 
-def from_texts(frequent: Broadcast) -> Callable:
-    """The relation of frequent words, straight from texts."""
+def from_texts(frequent: DataFrame) -> Callable:
+    """The relation of ``frequent`` words (w0), straight from texts."""
+    table = _bitmap(frequent.select("w0").mapInArrow(
+        lambda batches: (b for x in batches for b in _bits(x.column("w0").to_numpy().view(np.uint64)).to_batches()),
+        "slot int, bits long"))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in slices(batches, "text"):
-            _, _, numbers, at = numbered_words(part)
-            yield numbers, at, in_bitmap(frequent.value, numbers, 1)
+            _, _, numbers, follows = numbered_words(part)
+            if len(numbers):
+                yield numbers, follows, _in_bitmap(table.value, numbers.view(np.uint64))
     return read
 
 
 def from_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """A stored relation."""
     for batch in batches:
-        for row in zip(*(batch.column(c) for c in ("numbers", "at", "begins"))):
-            yield tuple(np.frombuffer(x.as_buffer(), t) for x, t in zip(row, (np.int64, np.int32, bool)))
+        for numbers, flags in zip(batch.column("numbers"), batch.column("flags")):
+            flags = np.frombuffer(flags.as_buffer(), np.uint8)
+            yield numbers.values.to_numpy(), flags & 1 == 1, flags & 2 == 2
+
 
+def extended(source: DataFrame, read: Callable, frequent: Broadcast, size: int, words: int) -> DataFrame:
+    """The relation of phrases of ``size`` words that are in the bitmap: the words
+    that belong to any, whether each follows the one before, and where phrases begin."""
+    mask = code_mask(words)
 
-def extended(source: DataFrame, read: Callable, frequent: Broadcast, size: int) -> DataFrame:
-    """The relation of frequent phrases of ``size`` words: where they begin, and
-    the words that belong to any of them."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers, at, begins in read(batches):
-            first = starts_of_longer(at, begins)
-            first = first[in_bitmap(frequent.value, numbers, size)[first]]
-            begins = np.zeros(len(numbers), bool)
+        for numbers, follows, begins in read(batches):
+            first = starts_of_longer(follows, begins)
+            first = first[_in_bitmap(frequent.value, phrase_hashes(numbers, size)[first] & mask)]
+            begins, inside = np.zeros(len(numbers), bool), np.zeros(len(numbers), bool)
             begins[first] = True
-            inside = np.zeros(len(numbers), bool)
             for k in range(size):
                 inside[first + k] = True
+            follows = follows & np.append(False, inside[:-1])
             if len(first):
-                values = (numbers[inside], at[inside].astype(np.int32), begins[inside])
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in values],
-                                                 names=["numbers", "at", "begins"])
+                flags = (follows + 2 * begins)[inside].astype(np.uint8).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([numbers[inside]], pa.list_(pa.int64())), pa.array([flags], pa.binary())],
+                                                 names=["numbers", "flags"])
+
+    return stored(source.mapInArrow(extend, "numbers array<long>, flags binary"))
 
-    return checkpointed(source.mapInArrow(extend, "numbers binary, at binary, begins binary"))
+
+def counted(relation: DataFrame, size: int, least: int) -> DataFrame:
+    """Frequent phrases of a stored relation: w0, w1, ... and n."""
+    names = _columns(size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[tuple[np.ndarray, ...]] = []
+
+        def rows() -> pa.RecordBatch:
+            _, words, n = kept.pop()
+            return pa.RecordBatch.from_arrays([*(pa.array(np.ascontiguousarray(w)) for w in words.T), pa.array(n)], names=[*names, "n"])
+
+        for numbers, _, begins in from_relation(batches):
+            first = np.flatnonzero(begins)
+            hashes, example, n = np.unique(phrase_hashes(numbers, size)[first], return_index=True, return_counts=True)
+            kept = [_merge_counts([*kept, (hashes, numbers[first[example][:, None] + np.arange(size)], n)])]
+            if len(kept[0][0]) > LOCAL_PHRASES:
+                yield rows()
+        if kept:
+            yield rows()
+
+    found = relation.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
+    return checkpointed(found.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def mined(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, top: int = TOP, contained: int = 100) -> DataFrame:
@@ -206,11 +265,11 @@ def mined(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, top
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = checkpointed(words.where(F.col("n") >= least))
     tables = [frequent.select(F.col("number").alias("w0"), "n")]
-    source, read = texts, from_texts(bitmap(tables[0], 1))
+    source, read, whole = texts, from_texts(tables[0]), words.agg(F.sum("n")).first()[0] or 0
     for size in range(2, longest + 1):
-        tables.append(counted(source, read, size, least))
-        if size < longest:
-            source, read = extended(source, read, bitmap(tables[-1], size), size), from_relation
+        source = extended(source, read, crowded(source, read, size, least, whole), size, whole)
+        read = from_relation
+        tables.append(counted(source, size, least))
 
     counts = None
     for size, table in enumerate(tables, 1):

@@ -154,6 +154,10 @@ def years_of_service(hire: Column, as_of: Column) -> Column:
 
 # ------------------------------------------------------------------- strings
 
-def full_name(first: str = "first_name", last: str = "last_name") -> Column:
-    """First name, one space, last name, as stored; NULL if either is NULL."""
-    return F.concat(F.col(first), F.lit(" "), F.col(last))
+def full_name(first: str = "first_name", last: str = "last_name", middle: str | None = None) -> Column:
+    """First and last name, as stored, with one space between; NULL if either
+    is NULL. A ``middle`` name column stands between them where it isn't NULL or empty."""
+    between = F.lit(" ")
+    if middle:
+        between = F.when(F.col(middle) != "", F.concat(F.lit(" "), F.col(middle), F.lit(" "))).otherwise(F.lit(" "))
+    return F.concat(F.col(first), between, F.col(last))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffline.plans import access, approx, audit, logs
 from staffline.sources.storage import store_root
 from staffline.sources.tables import load_hr, read_table
-from staffline.sources.versions import new_tag, point, write_version
+from staffline.sources.versions import new_tag, point, write_all, write_version
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,15 @@ def login_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return insights.login_anomaly_detection(_t(spark, data_dir, "login_attempts"),
                                             _t(spark, data_dir, "performance_metrics"), _t(spark, data_dir, "users"))
+
+
+def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop what the retention periods say from all their tables, which change together."""
+    tables = {name: _t(spark, data_dir, name) for name, _, _ in audit.RETENTION_RULES}
+    kept, summary = audit.retention_sweep(tables)
+    write_all(kept, f"{store_root(spark)}/tables")
+    return summary
+
+
+def pay_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.pay_change_audit(_t(spark, data_dir, "salaries"), _t(spark, data_dir, "audit_log"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.core import DEFAULT_AS_TS
-from staffline.plans import apply, changes, validation
+from staffline.plans import apply, changes, departments, validation
 from staffline.sources.storage import store_root
 from staffline.sources.tables import HR_TABLE_NAMES, load_hr, read_table
 from staffline.sources.versions import write_all, write_version
@@ -107,14 +107,7 @@ def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     hr = load_hr(spark, data_dir)
     rows = changes.audit_employee_changes(_cr(spark, data_dir), hr.employees)
     audit = read_table(spark, data_dir, "audit_log")
-    top = audit.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
-    from staffline.operators.ranking import positions
-
-    numbered = positions(rows, [F.col("record_id").asc()]).crossJoin(F.broadcast(top)).select(
-        (F.col("_m") + F.col("_pos")).alias("id"), "table_name", F.col("record_id").cast("long").alias("record_id"),
-        "action", "old_values", "new_values", "changed_at",
-    )
-    write_version(apply.append_rows(audit, numbered), _tables(spark), "audit_log")
+    write_version(apply.append_audit_rows(audit, rows, "record_id"), _tables(spark), "audit_log")
     return rows
 
 
@@ -172,3 +165,18 @@ def ingest_hr_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         valid = table.join(gone, F.col(keys[name]).cast("string") == F.col("_k"), "left_anti")
         write_version(valid, root, name)
     return bad
+
+
+def validate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    hr = load_hr(spark, data_dir)
+    return validation.validate_updates(_cr(spark, data_dir), hr.employees, hr.salaries)
+
+
+def apply_department_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the department requests; the departments, the refused requests
+    and the longer audit trail become current together."""
+    stored = load_hr(spark, data_dir).departments
+    table, summary, refused, trail = departments.apply_department_changes(_cr(spark, data_dir), stored)
+    audit = apply.append_audit_rows(read_table(spark, data_dir, "audit_log"), trail, "seq")
+    write_all({"departments": table, "department_refusals": refused, "audit_log": audit}, _tables(spark))
+    return summary

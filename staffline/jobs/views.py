@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffline.plans import stored, views, workforce
+from staffline.plans import careers, privacy, stored, timeline, views, workforce
 from staffline.sources.storage import store_root
 from staffline.sources.tables import load_hr
+from staffline.sources.versions import write_version
 
 
 def current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,25 @@ def department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.salary_band_history(load_hr(spark, data_dir))
+
+
+def employee_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline as written to the stored reports."""
+    periods = timeline.employee_timeline(load_hr(spark, data_dir))
+    return spark.read.parquet(write_version(periods, f"{store_root(spark)}/reports", "employee_timeline"))
+
+
+def annual_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.annual_pay_statements(load_hr(spark, data_dir))
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return privacy.deidentified_extract(load_hr(spark, data_dir))
+
+
+def next_title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.next_title_recommendations(load_hr(spark, data_dir))
+
+
+def hire_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.hire_cohort_retention(load_hr(spark, data_dir).employees)

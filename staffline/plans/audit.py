@@ -1,15 +1,18 @@
-"""Audit-trail reports: monthly volume, each record's latest image, and the
-retention purge."""
+"""Audit-trail reports: monthly volume, each record's latest image, pay changes
+that were never audited, and what retention periods drop."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffline.functions.core import DEFAULT_AS_TS, as_ts, ts_lit
+from staffline.functions.core import DEFAULT_AS_TS, as_ts, is_live, ts_lit
 from staffline.functions.months import shift_months_ts
+from staffline.plans import requests as rq
 
 
 def audit_activity(audit: DataFrame) -> DataFrame:
@@ -87,3 +90,80 @@ SELECT TIMESTAMP '2025-07-01 00:00:00' AS cutoff,
   count(CASE WHEN changed_at IS NULL OR changed_at >= TIMESTAMP '2025-07-01 00:00:00' THEN 1 END) AS kept
 FROM audit_log
 """
+
+
+#: Table, time column and whole months that its rows are kept.
+RETENTION_RULES = (("audit_log", "changed_at", 12), ("login_attempts", "attempted_at", 6),
+                   ("performance_metrics", "recorded_at", 3), ("api_keys", "expires_at", 0))
+
+
+def retention_sweep(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str, str, int]] = RETENTION_RULES,
+                    as_ts_: _dt.datetime | str = DEFAULT_AS_TS) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Apply retention periods to ``tables``: a row goes when a rule's time is
+    strictly before the rule's cutoff; a NULL time keeps it.
+
+    Returns each table without the rows that any of its rules drops, and one row per rule: how
+    many rows it drops and keeps, and the oldest time kept."""
+    kept: dict[str, DataFrame] = {}
+    summary = None
+    for name, column, months in rules:
+        cutoff = ts_lit(shift_months_ts(as_ts(as_ts_), -months))
+        gone = F.coalesce(F.col(column) < cutoff, F.lit(False))
+        kept[name] = kept.get(name, tables[name]).where(~gone)
+        row = tables[name].agg(F.count(F.when(gone, 1)).alias("purged"), F.count(F.when(~gone, 1)).alias("kept"),
+                               F.min(F.when(~gone, F.col(column))).alias("oldest_kept"))
+        row = row.select(F.lit(name).alias("table_name"), F.lit(column).alias("time_column"), cutoff.alias("cutoff"),
+                         "purged", "kept", "oldest_kept")
+        summary = row if summary is None else summary.unionByName(row)
+    if summary is None:
+        raise ValueError("no retention rules")
+    return kept, summary
+
+
+RETENTION_SWEEP_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS time_column, cutoff, count(*) FILTER ({column} < cutoff) AS purged,
+  count(*) FILTER ({column} IS NULL OR {column} >= cutoff) AS kept, min({column}) FILTER ({column} >= cutoff) AS oldest_kept
+FROM {table}, (SELECT TIMESTAMP '{DEFAULT_AS_TS}' - INTERVAL {months} MONTH AS cutoff) GROUP BY cutoff"""
+    for table, column, months in RETENTION_RULES)
+
+
+def pay_change_audit(salaries: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per employee and year, pay changes in the pay history, those that the audit
+    trail records, and those of the history that it has no record of."""
+    order = Window.partitionBy("emp_no").orderBy("from_date", "id")
+    live = salaries.where(is_live()).select("id", "emp_no", "from_date", "salary")
+    history = (live.withColumn("_before", F.lag("salary").over(order)).where(~F.col("_before").eqNullSafe(F.col("salary")))
+               .select("id", "emp_no", F.year("from_date").alias("year")))
+    images = audit.where("table_name = 'salaries' and action in ('INSERT', 'UPDATE')").select(
+        "record_id", "action", *[F.from_json(c, "map<string,string>").alias(c) for c in ("old_values", "new_values")])
+    pay = lambda side: rq.parse_amount(F.col(side)["salary"])
+    recorded = images.select(
+        "record_id", rq.parse_int(F.col("new_values")["emp_no"]).alias("emp_no"),
+        F.year(rq.parse_date(F.col("new_values")["from_date"])).alias("year"), pay("new_values").alias("_new"),
+        ((F.col("action") == "INSERT") | ~pay("old_values").eqNullSafe(pay("new_values"))).alias("_sets"),
+    ).where("_sets and emp_no is not null and year is not null and _new is not null")
+    seen = recorded.select(F.col("record_id").alias("id")).distinct().withColumn("_seen", F.lit(True))
+    count = lambda condition: F.count(F.when(condition, 1))
+    both = history.join(seen, "id", "left").select(
+        "emp_no", "year", F.lit(True).alias("_own"), F.col("_seen").isNull().alias("_lost")
+    ).unionByName(recorded.select("emp_no", "year", F.lit(False).alias("_own"), F.lit(False).alias("_lost")))
+    return both.groupBy("emp_no", "year").agg(
+        count(F.col("_own")).alias("history_changes"), count(~F.col("_own")).alias("recorded_changes"),
+        count(F.col("_lost")).alias("unaudited_changes"))
+
+
+PAY_CHANGE_AUDIT_SQL = """
+WITH l AS (SELECT id, emp_no, year(from_date) AS year, salary, lag(salary) OVER (PARTITION BY emp_no ORDER BY from_date, id) AS prev
+    FROM salaries WHERE NOT is_deleted),
+  h AS (SELECT * FROM l WHERE prev IS DISTINCT FROM salary),
+  j AS (SELECT record_id, action, TRY_CAST(new_values ->> 'emp_no' AS BIGINT) AS emp_no,
+      year(TRY_CAST(new_values ->> 'from_date' AS DATE)) AS year, TRY_CAST(old_values ->> 'salary' AS DECIMAL(38,10)) AS old_pay,
+      TRY_CAST(new_values ->> 'salary' AS DECIMAL(38,10)) AS new_pay
+    FROM audit_log WHERE table_name = 'salaries' AND action IN ('INSERT', 'UPDATE')),
+  r AS (SELECT * FROM j WHERE (action = 'INSERT' OR old_pay IS DISTINCT FROM new_pay)
+    AND emp_no IS NOT NULL AND year IS NOT NULL AND new_pay IS NOT NULL),
+  b AS (SELECT emp_no, year, 1 AS h, 0 AS r, CASE WHEN id IN (SELECT record_id FROM r) THEN 0 ELSE 1 END AS u FROM h
+    UNION ALL SELECT emp_no, year, 0, 1, 0 FROM r)
+SELECT emp_no, year, count(*) FILTER (h = 1) AS history_changes, count(*) FILTER (r = 1) AS recorded_changes,
+  count(*) FILTER (u = 1) AS unaudited_changes FROM b GROUP BY 1, 2
+"""

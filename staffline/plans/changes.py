@@ -30,15 +30,16 @@ PATCH_FIELDS = ["first_name", "last_name", "middle_name", "gender", "status", "e
 def insert_rows(change_requests: DataFrame, salaries: DataFrame, as_ts: _dt.datetime = DEFAULT_AS_TS) -> DataFrame:
     """New salaries rows for the pay-spell insert requests: payload fields
     with defaults, a new id after the largest stored one in request order,
-    a fresh version-4 UUID and tracking fields."""
+    a fresh version-4 UUID and tracking fields. An explicit null clears a
+    field, but every spell has a currency and an end."""
     reqs = rq.of(rq.requests(change_requests), "salaries", "INSERT").where(F.col("body").isNotNull())
     rows = reqs.select(
         "seq",
         rq.parse_int(rq.text("emp_no")).alias("emp_no"),
         rq.money("salary").alias("salary"),
-        rq.with_default("currency", "USD").alias("currency"),
+        F.coalesce(rq.text("currency"), F.lit("USD")).alias("currency"),
         rq.parse_date(rq.text("from_date")).alias("from_date"),
-        F.when(rq.has("to_date"), rq.parse_date(rq.text("to_date"))).otherwise(F.lit(OPEN_DATE)).alias("to_date"),
+        rq.end_date().alias("to_date"),
         rq.with_default("salary_type", "Base").alias("salary_type"),
         rq.money("bonus", "0.00").alias("bonus"),
         rq.money("commission", "0.00").alias("commission"),

@@ -102,6 +102,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
     "user_roles": _struct([("user_id", L), ("role_id", L), ("granted_at", TS), ("granted_by", L)]),
+    "api_keys": _struct(
+        [
+            ("id", L), ("user_id", L), ("name", S), ("scopes", T.ArrayType(S)), ("is_active", B),
+            ("expires_at", TS), ("last_used_at", TS), ("created_at", TS),
+        ]
+    ),
     "login_attempts": _struct(
         [
             ("id", L), ("username", S), ("attempted_at", TS), ("password_ok", B),
@@ -118,7 +124,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 HR_TABLE_NAMES = ("employees", "departments", "salaries", "dept_emp", "titles")
-ALL_TABLE_NAMES = tuple(SCHEMAS)
+# What a snapshot copies: keys to the system stay out of it.
+ALL_TABLE_NAMES = tuple(n for n in SCHEMAS if n != "api_keys")
 
 
 def table_path(root: str, name: str) -> str:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "employees", "departments", "salaries", "dept_emp", "titles", "audit_log", "change_requests",
-    "users", "roles", "user_roles", "login_attempts", "performance_metrics",
+    "users", "roles", "user_roles", "api_keys", "login_attempts", "performance_metrics",
 )
 
 

@@ -37,7 +37,8 @@ LEAST_COUNT = 100
 LONGEST = 5            # words of a phrase
 TOP = 2000             # phrases returned of each language
 BITMAP_BITS = 27       # 16 MB
-LOCAL_PHRASES = 2_000_000  # distinct phrases that one task counts before it passes them on
+LOCAL_PHRASES = 500_000  # distinct phrases that one task counts before it passes them on
+TEXT_BYTES = 1 << 20         # text that is read at once
 SHARE_PHRASES = 1 << 23    # occurrences whose codes one task sums up
 
 #: Products of counts may pass 64 bits, so they are decimals.
@@ -71,7 +72,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged() -> pa.Table:
         return pa.concat_tables(kept).group_by(names).aggregate([("n", "sum")]).rename_columns([*names, "n"])
 
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", TEXT_BYTES):
         words, text, numbers, _ = numbered_words(part)
         found, example, n = np.unique(numbers, return_index=True, return_counts=True)
         lower = LOWER[words.buffer].tobytes()
@@ -80,7 +81,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               pa.array(spelled, pa.string()), pa.array(found), pa.array(n)], names=[*names, "n"]))
         if len(kept) > 6:
             kept = [merged()]
-            if kept[0].num_rows > 500_000:  # enough for one task's memory
+            if kept[0].num_rows > LOCAL_PHRASES:  # enough for one task's memory
                 yield from kept.pop().to_batches()
     if kept:
         yield from merged().to_batches()
@@ -185,7 +186,7 @@ def from_texts(frequent: DataFrame) -> Callable:
         "slot int, bits long"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES):
             _, _, numbers, follows = numbered_words(part)
             if len(numbers):
                 yield numbers, follows, _in_bitmap(table.value, numbers.view(np.uint64))

@@ -23,19 +23,15 @@ from pyspark.sql import functions as F
 
 from staffline.functions.core import DEFAULT_AS_TS, ts_lit
 from staffline.operators.ranking import checkpointed, positions
-from staffline.plans import changes, validation
+from staffline.plans import changes, departments, validation
 from staffline.plans import requests as rq
 from staffline.sources.tables import HRTables
 from staffline.sources.versions import write_all
 
-# Fields an update may set, per table, with their column types.
-UPDATABLE = {
-    "salaries": {"salary": "decimal(12,2)", "bonus": "decimal(12,2)", "commission": "decimal(12,2)",
-                 "currency": "string", "salary_type": "string", "to_date": "date"},
-    "departments": {"dept_name": "string", "description": "string", "budget": "decimal(15,2)",
-                    "location": "string", "is_active": "boolean", "manager_emp_no": "bigint"},
-}
-KEYS = {"employees": "emp_no", "salaries": "id", "dept_emp": "id", "departments": "dept_no"}
+# Fields an update of a pay spell may set, with their column types.
+SALARY_FIELDS = {"salary": "decimal(12,2)", "bonus": "decimal(12,2)", "commission": "decimal(12,2)",
+                 "currency": "string", "salary_type": "string", "to_date": "date"}
+KEYS = {"employees": "emp_no", "salaries": "id", "dept_emp": "id"}
 
 
 def _parse_as(text: Column, type_: str) -> Column:
@@ -43,17 +39,9 @@ def _parse_as(text: Column, type_: str) -> Column:
         return F.round(rq.parse_amount(text), 2).cast(type_)
     if type_ == "date":
         return rq.parse_date(text)
-    if type_ == "bigint":
-        return rq.parse_int(text)
-    if type_ == "boolean":
-        return text.try_cast("boolean")
     return text
 
 
-def _amount(field: str) -> Column:
-    return rq.parse_amount(rq.text(field))
-
-
 def _reject(df: DataFrame, reason: Column | str) -> DataFrame:
     r = F.lit(reason) if isinstance(reason, str) else reason
     return df.select("seq", "target_table", "op_u", r.alias("reason"))
@@ -61,9 +49,17 @@ def _reject(df: DataFrame, reason: Column | str) -> DataFrame:
 
 def rejections(change_requests: DataFrame, hr: HRTables, as_of: _dt.date) -> DataFrame:
     """(seq, target_table, op_u, reason) for every refused request; a request
-    may be refused for several reasons."""
+    may be refused for several reasons. Department requests are replayed in
+    order by themselves; assignments can't be updated."""
+    done = departments.replayed(change_requests, hr.departments).where("reason is not null")
+    refused = done.select("seq", F.lit("departments").alias("target_table"), F.col("op").alias("op_u"), "reason")
+    change_requests = change_requests.where("target_table <> 'departments'")
     reqs = rq.requests(change_requests)
-    out = [_reject(reqs.where(F.col("op_u").isin("INSERT", "UPDATE") & F.col("body").isNull()), "payload")]
+    out = [_reject(reqs.where(F.col("op_u").isin("INSERT", "UPDATE") & F.col("body").isNull()), "payload"), refused,
+           _reject(rq.of(reqs, "dept_emp", "UPDATE"), "unsupported")]
+    updates = validation.validate_updates(change_requests, hr.employees, hr.salaries).where("get(failed, 0) <> 'target'")
+    out.append(updates.select("seq", "target_table", F.lit("UPDATE").alias("op_u"), F.when(
+        F.col("failed")[0] == "payload", "payload").otherwise(F.concat(F.lit("rule:"), F.array_join("failed", ","))).alias("reason")))
     rows = validation.validate_rows(change_requests, as_of).where(F.size("failed") > 0)
     out.append(rows.join(reqs.select("seq", "op_u"), "seq").select(
         "seq", "target_table", "op_u", F.concat(F.lit("rule:"), F.array_join("failed", ",")).alias("reason")))
@@ -78,18 +74,6 @@ def rejections(change_requests: DataFrame, hr: HRTables, as_of: _dt.date) -> Dat
     known = reqs.where(F.col("op_u").isin("UPDATE", "DELETE")).join(named.select("seq"), "seq", "left_anti")
     out.append(_reject(known, "unknown_key"))
     out.append(_reject(named.where(F.col("is_deleted")), "deleted_target"))
-    upd = rq.of(reqs, list(UPDATABLE), "UPDATE").where(F.col("body").isNotNull())
-    for table, fields in UPDATABLE.items():
-        t = upd.where(F.col("target_table") == table)
-        bad = F.lit(False)
-        for f, ty in fields.items():
-            bad = bad | (rq.text(f).isNotNull() & _parse_as(rq.text(f), ty).isNull())
-        out.append(_reject(t.where(bad), "payload"))
-    pay = upd.where(F.col("target_table") == "salaries")
-    out.append(_reject(pay.where((_amount("salary") <= 0) | (_amount("bonus") < 0) | (_amount("commission") < 0)),
-                       "rule:pay"))
-    emp_upd = rq.of(reqs, "employees", "UPDATE").where(F.col("body").isNotNull())
-    out.append(_reject(emp_upd.where(rq.bad("termination_date", rq.parse_date)), "payload"))
     first = out[0]
     for o in out[1:]:
         first = first.unionByName(o)
@@ -132,10 +116,8 @@ def _new_employees(accepted: DataFrame, employees: DataFrame, as_ts: _dt.datetim
 def _patch_table(table: DataFrame, key: str, updates: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Overwrite supplied fields of rows named by ``updates`` (seq order, the
     last supplier of a field wins; an explicit null clears)."""
-    numeric = key != "dept_no"
-    k = rq.record_key_int() if numeric else F.col("record_key")
     entries = updates.select(
-        k.alias("_k"), "seq",
+        rq.record_key_int().alias("_k"), "seq",
         F.explode(F.array(*[F.struct(F.lit(f).alias("f"), rq.has(f).alias("h"), rq.text(f).alias("v"))
                             for f in fields])).alias("e"),
     ).where(F.col("e.h"))
@@ -200,11 +182,8 @@ def apply_change_batch(
         accepted_cr, hr.employees.join(touched_emp, "emp_no", "left_semi")))
     employees = hr.employees.join(touched_emp, "emp_no", "left_anti").unionByName(changed_emp).unionByName(
         new_emp, allowMissingColumns=True)
-    updates = rq.of(accepted, list(UPDATABLE), "UPDATE").where(F.col("body").isNotNull())
-    salaries = _patch_table(hr.salaries, "id", updates.where(F.col("target_table") == "salaries"),
-                            UPDATABLE["salaries"])
-    departments = _patch_table(hr.departments, "dept_no", updates.where(F.col("target_table") == "departments"),
-                               UPDATABLE["departments"])
+    updates = rq.of(accepted, "salaries", "UPDATE").where(F.col("body").isNotNull())
+    salaries = _patch_table(hr.salaries, "id", updates, SALARY_FIELDS)
     dept_emp = hr.dept_emp
 
     # Terminations close open spells and mark the employee.
@@ -226,8 +205,8 @@ def apply_change_batch(
 
     # Soft deletes of the other tables (employees are flagged above).
     flags = checkpointed(changes.soft_delete(accepted_cr, hr, as_ts))
-    out = {"employees": employees, "salaries": salaries, "dept_emp": dept_emp, "departments": departments}
-    for name in ("salaries", "dept_emp", "departments", "employees"):
+    out = {"employees": employees, "salaries": salaries, "dept_emp": dept_emp}
+    for name in list(out):
         hit = flags.where(F.col("target_table") == name).select(F.col("record_key").alias("_k")).withColumn("_hit", F.lit(True))
         t = out[name].join(hit, F.col(KEYS[name]).cast("string") == F.col("_k"), "left")
         out[name] = t.withColumn("is_deleted", F.when(F.col("_hit"), F.lit(True)).otherwise(F.col("is_deleted"))) \
@@ -239,20 +218,20 @@ def apply_change_batch(
     out["salaries"] = out["salaries"].unionByName(new_sal, allowMissingColumns=True)
     out["dept_emp"] = out["dept_emp"].unionByName(new_de, allowMissingColumns=True)
 
-    before = {"employees": hr.employees, "salaries": hr.salaries, "dept_emp": hr.dept_emp,
-              "departments": hr.departments}
+    before = {"employees": hr.employees, "salaries": hr.salaries, "dept_emp": hr.dept_emp}
     audit_parts = []
     for name, after in out.items():
         key = KEYS[name]
         touched = rq.requests(accepted_cr).where(F.col("target_table") == name)
-        k = rq.record_key_int() if key != "dept_no" else F.col("record_key")
-        keys = touched.select(k.alias(key)).where(F.col(key).isNotNull()).distinct()
+        keys = touched.select(rq.record_key_int().alias(key)).where(F.col(key).isNotNull()).distinct()
         b = before[name].join(keys, key, "left_semi")
         a = after.join(keys, key, "left_semi")
         fresh = {"salaries": new_sal, "dept_emp": new_de, "employees": new_emp}.get(name)
         if fresh is not None:
             a = a.unionByName(fresh, allowMissingColumns=True)
         audit_parts.append(changes.audit_changes(b, a.select(*b.columns), key, name, as_ts))
+    out["departments"], _, _, department_rows = departments.apply_department_changes(accepted_cr, hr.departments, as_ts)
+    audit_parts.append(department_rows.drop("seq").withColumn("record_id", F.col("record_id").cast("string")))
     audit_rows = audit_parts[0]
     for p in audit_parts[1:]:
         audit_rows = audit_rows.unionByName(p)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline.jobs import streams as jobs
-from staffline.plans import batch, requests as rq
-from staffline.sources.tables import HR_TABLE_NAMES, load_hr, read_table
+from staffline.plans import batch, requests as rq, validation
+from staffline.sources.tables import HR_TABLE_NAMES, HRTables, load_hr, read_table
 from staffline.sources.versions import read_current
 from staffline.streaming import changes as stream_changes
 
@@ -35,6 +35,18 @@ def test_batch_accounts_for_every_request(spark, sf01, store):
     assert s["salaries"].inserted == inserted
 
 
+def test_batch_breaks_no_rule_and_loses_no_request(spark, sf01, store):
+    jobs.apply_change_batch(spark, sf01)
+    root = store + "/tables"
+    breaks = lambda hr: {(r.table_name, r.rule): r["count"] for r in
+                         validation.stored_row_failures(hr).groupBy("table_name", "rule").count().collect()}
+    before = breaks(load_hr(spark, sf01))
+    after = breaks(HRTables(*(read_current(spark, root, n) if n != "titles" else read_table(spark, sf01, n) for n in HR_TABLE_NAMES)))
+    assert all(n <= before.get(rule, 0) for rule, n in after.items()), (before, after)
+    trail = read_current(spark, root, "audit_log")
+    assert trail.where("record_id is null").count() == 0
+
+
 def test_batch_job_writes_versions(spark, sf01, store):
     summary = jobs.apply_change_batch(spark, sf01).collect()
     assert summary

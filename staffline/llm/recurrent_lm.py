@@ -21,12 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
 from staffline.llm.language_id import fold
+from staffline.llm.stored import stored
 from staffline.llm.textwords import NOT_SPACE, map_texts, slices, split_words
 from staffline.operators.ranking import checkpointed
 
@@ -39,7 +40,10 @@ STREAMS = 64               # texts read side by side in training at least
 LONGEST_STREAM = 1024      # tokens of a stream, before more are read side by side
 PASSES = 2                 # how often training reads each document
 SHARES = 4                 # rounds of a pass, each over other documents
+ROW_TOKENS = 600_000       # tokens that are cut into streams together
+SUMS = 64                  # tasks that add up the weights of a round before the last ones do
 SCORE_BYTES = 4 << 20
+SCORED_TOKENS = 100_000   # tokens whose states are kept at once in scoring
 
 END = np.uint64(1)         # stands for the end of a text among word hashes
 HEAD = CLASSES * CLASS_WORDS
@@ -124,21 +128,14 @@ def vocabulary(counts: DataFrame, most: int = FREQUENT_WORDS) -> Vocabulary:
     return Vocabulary(keys, found, kinds, total["n"] or 0, total["words"])
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
-
-
 class GatedNetwork:
     """A gated recurrent unit with class-factored output.
 
     ``enter`` holds what each kind of token adds to the update gate, the reset
     gate and the new state; ``carry`` what the state adds. ``to_class`` and
     ``to_word`` turn a state into scores of classes and of a class's words.
+    A state that is carried on has one column per text, so that numpy works
+    along the texts; what is looked up or sorted has one row per token.
     """
 
     end = 0    # kind of a text's end
@@ -150,78 +147,101 @@ class GatedNetwork:
         counts = np.append(counts, np.zeros(HEAD - len(counts))).reshape(CLASSES, CLASS_WORDS) + SMOOTHING
         mass = np.concatenate([counts.sum(1), [frequent + SMOOTHING, rare + SMOOTHING]])
         self.weights = {
-            "enter": small(HEAD + 2, 3 * HIDDEN), "carry": small(HIDDEN, 3 * HIDDEN),
-            "to_class": small(HIDDEN, CLASSES + 2), "class_bias": np.log(mass / mass.sum()).astype(np.float32),
-            "to_word": small(CLASSES, HIDDEN, CLASS_WORDS),
-            "word_bias": np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32),
+            "enter": small(HEAD + 2, 3 * HIDDEN), "carry": small(3 * HIDDEN, HIDDEN),
+            "to_class": small(CLASSES + 2, HIDDEN), "class_bias": np.log(mass / mass.sum()).astype(np.float32)[:, None],
+            "to_word": small(CLASSES, CLASS_WORDS, HIDDEN),
+            "word_bias": np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)[:, :, None],
         }
 
-    def step(self, kinds: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The state after one more token of each text."""
-        enter, carry = self.weights["enter"][kinds], state @ self.weights["carry"]
-        gates = _sigmoid(enter[:, :2 * HIDDEN] + carry[:, :2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(enter[:, 2 * HIDDEN:] + reset * carry[:, 2 * HIDDEN:])
-        return new + keep * (state - new), (kinds, state, keep, reset, new, carry[:, 2 * HIDDEN:])
+    def step(self, entered: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The state after one more token of each text, given its rows of ``enter`` as columns."""
+        carry = self.weights["carry"] @ state
+        gates = entered[:2 * HIDDEN] + carry[:2 * HIDDEN]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        keep, reset, carried = gates[:HIDDEN], gates[HIDDEN:], carry[2 * HIDDEN:]
+        new = reset * carried
+        new += entered[2 * HIDDEN:]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, (state, keep, reset, new, carried)
 
     def log_probability(self, states: np.ndarray, kinds: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Natural log probability of each token after its state: of its class,
         and of the word in the class for the classes' own words. With ``slopes``
         also adds the loss's gradients there, and returns that of the states."""
         w = self.weights
-        classes = np.minimum(kinds // CLASS_WORDS, CLASSES) + (kinds == RARE)
-        logs = _log_softmax(states @ w["to_class"] + w["class_bias"])
-        rows = np.arange(len(kinds))
-        out = logs[rows, classes].astype(np.float64)
-        if slopes is not None:
-            error = np.exp(logs)
-            error[rows, classes] -= 1
-            slopes["to_class"] += states.T @ error
-            slopes["class_bias"] += error.sum(0)
-            back = error @ w["to_class"].T
+        classes = (np.minimum(kinds // CLASS_WORDS, CLASSES) + (kinds == RARE)).astype(np.int16)
         order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        states, kinds, classes = states[order], kinds[order], classes[order]
+        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+
+        def chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
+            # Log probability of each column's choice; the scores become the loss's slopes.
+            at = np.arange(len(choice))
+            scores -= scores.max(0)
+            logs = scores[choice, at].astype(np.float64)
+            np.exp(scores, out=scores)
+            total = scores.sum(0)
+            if slopes is not None:
+                scores /= total
+                scores[choice, at] -= 1
+            return logs - np.log(total)
+
+        scores = w["to_class"] @ states.T + w["class_bias"]
+        logs = chosen(scores, classes)
+        if slopes is not None:
+            slopes["to_class"] += scores @ states
+            slopes["class_bias"] += scores.sum(1, keepdims=True)
+            back = scores.T @ w["to_class"]
         for c in range(CLASSES):
-            own = order[bounds[c]:bounds[c + 1]]
-            if len(own):
-                logs = _log_softmax(states[own] @ w["to_word"][c] + w["word_bias"][c])
-                word = kinds[own] - c * CLASS_WORDS
-                out[own] += logs[np.arange(len(own)), word]
+            own = slice(bounds[c], bounds[c + 1])
+            if own.start < own.stop:
+                scores = w["to_word"][c] @ states[own].T + w["word_bias"][c]
+                logs[own] += chosen(scores, kinds[own] - c * CLASS_WORDS)
                 if slopes is not None:
-                    error = np.exp(logs)
-                    error[np.arange(len(own)), word] -= 1
-                    slopes["to_word"][c] += states[own].T @ error
-                    slopes["word_bias"][c] += error.sum(0)
-                    back[own] += error @ w["to_word"][c].T
-        return out if slopes is None else back
+                    slopes["to_word"][c] += scores @ states[own]
+                    slopes["word_bias"][c] += scores.sum(1, keepdims=True)
+                    back[own] += scores.T @ w["to_word"][c]
+        found = logs if slopes is None else back
+        out = np.empty_like(found)
+        out[order] = found
+        return out
 
     def gradients(self, window: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients over a window [time, text] and the state behind it. The
         first row is what was read last; each row predicts the next."""
         slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        states, notes = [], []
-        for kinds in window[:-1]:
-            state, note = self.step(kinds, state)
-            states.append(state)
+        kinds = window[:-1].ravel()
+        entered = self.weights["enter"][kinds]
+        texts = [slice(at, at + window.shape[1]) for at in range(0, len(kinds), window.shape[1])]
+        states, notes = np.empty((len(kinds), HIDDEN), state.dtype), []
+        for own in texts:
+            state, note = self.step(entered[own].T, state)
+            states[own] = state.T
             notes.append(note)
-        back = self.log_probability(np.concatenate(states), window[1:].ravel(), slopes).reshape(len(notes), -1, HIDDEN)
+        back = self.log_probability(states, window[1:].ravel(), slopes)
         later = np.zeros_like(state)
-        entered = np.empty((len(notes), len(state), 3 * HIDDEN), state.dtype)
-        for at in range(len(notes) - 1, -1, -1):
-            (_, before, keep, reset, new, carried), own = notes[at], back[at]
-            later = later + own
+        d_carry = np.empty((3 * HIDDEN, window.shape[1]), state.dtype)
+        for own, (before, keep, reset, new, carried) in zip(reversed(texts), reversed(notes)):
+            later += back[own].T
             d_new = later * (1 - keep) * (1 - new * new)
-            d_keep = later * (before - new) * keep * (1 - keep)
-            d_reset = d_new * carried * reset * (1 - reset)
-            entered[at] = np.concatenate([d_keep, d_reset, d_new], 1)
-            d_carry = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-            slopes["carry"] += before.T @ d_carry
-            later = later * keep + d_carry @ self.weights["carry"].T
-        kinds = window[:-1].ravel()
-        order = np.argsort(kinds, kind="stable")
+            d_carry[:HIDDEN] = later * (before - new) * keep * (1 - keep)
+            d_carry[HIDDEN:2 * HIDDEN] = d_new * carried * reset * (1 - reset)
+            d_carry[2 * HIDDEN:] = d_new * reset
+            entered[own, :2 * HIDDEN] = d_carry[:2 * HIDDEN].T
+            entered[own, 2 * HIDDEN:] = d_new.T
+            slopes["carry"] += d_carry @ before.T
+            later *= keep
+            later += self.weights["carry"].T @ d_carry
+        order = np.argsort(kinds.astype(np.int16), kind="stable")
         kinds = kinds[order]
         first = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1]))
-        slopes["enter"][kinds[first]] = np.add.reduceat(entered.reshape(-1, 3 * HIDDEN)[order], first)
+        slopes["enter"][kinds[first]] = np.add.reduceat(entered[order], first)
         return slopes, state
 
     def fit(self, rows: Iterable[np.ndarray], rate: float = 0.01) -> int:
@@ -236,7 +256,7 @@ class GatedNetwork:
             length = -(-len(tokens) // streams)
             first = np.arange(streams) * len(tokens) // streams
             laid = np.append(self.end, tokens)[first + np.arange(length + 1)[:, None]]
-            state = np.zeros((streams, HIDDEN), np.float32)
+            state = np.zeros((HIDDEN, streams), np.float32)
             for low in range(0, length, WINDOW):
                 slopes, state = self.gradients(laid[low:low + WINDOW + 1], state)
                 count += 1
@@ -258,23 +278,33 @@ class GatedNetwork:
         order = np.argsort(-length, kind="stable")
         start, length = first[:-1][order], length[order]
         out = np.zeros(len(length))
-        state = np.zeros((len(length), HIDDEN), np.float32)
+        if not len(length):
+            return out
+        state = np.zeros((HIDDEN, len(length)), np.float32)
         last = np.zeros(len(length), np.int64) + self.end
-        at = 0
-        while len(length) and at < length[0]:
-            # A window's states are kept only until its tokens are scored.
-            states, targets, texts = [], [], []
-            for at in range(at, min(at + max(WINDOW, 100_000 // max(1, len(last))), int(length[0]))):
-                n = int(np.searchsorted(-length, -at, "left"))
-                state, last = state[:n], last[:n]
-                state, _ = self.step(last, state)
-                last = kinds[start[:n] + at]
-                states.append(state)
-                targets.append(last)
-                texts.append(order[:n])
-            out += np.bincount(np.concatenate(texts),
-                               self.log_probability(np.concatenate(states), np.concatenate(targets)), len(out))
-            at += 1
+        going = np.searchsorted(-length, -np.arange(length[0]), "left")  # texts that have a token there
+        kept: list[tuple] = []
+        at = held = 0
+        while at < len(going):
+            # Tokens up to the next text's end, of all texts still going.
+            n = int(going[at])
+            stop = min(int(np.searchsorted(-going, -n, "right")), at + max(1, SCORED_TOKENS // n))
+            read = np.concatenate([last[None, :n], kinds[start[:n] + np.arange(at, stop)[:, None]]])
+            last = read[-1]
+            entered = self.weights["enter"][read[:-1]]
+            states = np.empty((stop - at, n, HIDDEN), np.float32)
+            state = state[:, :n]
+            for entry, place in zip(entered, states):
+                state, _ = self.step(entry.T, state)
+                place[:] = state.T
+            kept.append((states.reshape(-1, HIDDEN), read[1:].ravel(), np.tile(order[:n], stop - at)))
+            held += n * (stop - at)
+            at = stop
+            # States are kept only until their tokens are scored.
+            if held >= SCORED_TOKENS or at == len(going):
+                states, targets, texts = (np.concatenate(x) for x in zip(*kept))
+                out += np.bincount(texts, self.log_probability(states, targets), len(out))
+                kept, held = [], 0
         return out / math.log(10)
 
 
@@ -286,7 +316,37 @@ def with_ends(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarra
     return hashes, *words.find(hashes), first
 
 
-def _sum_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def training_tokens(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Token kinds of all texts, cut once for all rounds: rows of ``share`` and
+    ``kinds`` (16-bit numbers), each with the texts of one share in one slice."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SCORE_BYTES):
+            _, _, kinds, first = with_ends(part.column("text"), vocabulary.value)
+            share = np.repeat(part.column("share").to_numpy(), np.diff(first))
+            rows = [(k, kinds[share == k].astype("<i2").tobytes()) for k in range(SHARES)]
+            yield pa.RecordBatch.from_pydict({"share": pa.array([k for k, x in rows if x], pa.int32()),
+                                              "kinds": pa.array([x for _, x in rows if x], pa.binary())})
+
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)).cast("int")
+    return stored(docs.select(share.alias("share"), "text").mapInArrow(cut, "share int, kinds binary"))
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Stored tokens in rows of at least ``ROW_TOKENS``, but for the last."""
+    kept, held = [], 0
+    for batch in batches:
+        for row in batch.column("kinds"):
+            kept.append(np.frombuffer(row.as_buffer(), "<i2"))
+            held += len(kept[-1])
+            if held >= ROW_TOKENS:
+                yield np.concatenate(kept).astype(np.int64)
+                kept, held = [], 0
+    if kept:
+        yield np.concatenate(kept).astype(np.int64)
+
+
+def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[str, list] = {}
     for batch in batches:
         for name, n, values in zip(*(batch.column(c) for c in ("name", "n", "values"))):
@@ -294,12 +354,15 @@ def _sum_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own[0] += n.as_py()
             own[1] = own[1] + n.as_py() * np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
     for name, (n, values) in total.items():
-        yield pa.RecordBatch.from_pydict({"name": [name], "n": [n], "values": [(values / n).astype(np.float32).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"name": [name], "part": pa.array([0], pa.int32()), "n": [n],
+                                          "values": [(values / n).astype(np.float32).tobytes()]})
 
 
 def learn_network(docs: DataFrame, vocabulary: Broadcast) -> GatedNetwork:
     """Train on all ``docs``. In each round every task trains on its documents of
-    one share, from the same weights; their mean, by tokens, starts the next round."""
+    one share, from the same weights; their mean, by tokens, starts the next
+    round. The mean is taken in two steps, so that no task gets the weights of
+    all others."""
     words = vocabulary.value
     order = np.argsort(words.kinds, kind="stable")
     head = order[:np.searchsorted(words.kinds[order], FREQUENT)]
@@ -307,21 +370,24 @@ def learn_network(docs: DataFrame, vocabulary: Broadcast) -> GatedNetwork:
     known = int(words.counts.sum())
     network = GatedNetwork(words.counts[head].astype(float), known - own, words.tokens - known)
     network.end = int(words.find(END[None])[1][0])
-    schema = "name string, n long, values binary"
+    tokens = training_tokens(docs, vocabulary)
+    schema = "name string, part int, n long, values binary"
     for turn in range(PASSES * SHARES):
         shared = docs.sparkSession.sparkContext.broadcast(network)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = copy.deepcopy(shared.value)
-            n = own.fit(with_ends(part.column("text"), vocabulary.value)[2] for part in slices(batches, "text", SCORE_BYTES))
+            n = own.fit(_joined(batches))
             if n:
                 made = own.weights | {"steps": np.array([own.steps], np.float32)}
-                yield pa.RecordBatch.from_pydict({"name": list(made), "n": [n] * len(made),
+                part = pa.array([TaskContext.get().partitionId() % SUMS] * len(made), pa.int32())
+                yield pa.RecordBatch.from_pydict({"name": list(made), "part": part, "n": [n] * len(made),
                                                   "values": [w.tobytes() for w in made.values()]})
 
-        part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES)) == turn % SHARES).select("text")
-        found = part.mapInArrow(train, schema).repartition("name").mapInArrow(_sum_weights, schema).collect()
-        for r in found:
+        found = tokens.where(F.col("share") == turn % SHARES).select("kinds").mapInArrow(train, schema)
+        for keys in (["part"], ["name"]):
+            found = found.repartition(*keys).mapInArrow(_mean_weights, schema)
+        for r in found.collect():
             values = np.frombuffer(r["values"], np.float32)
             if r["name"] == "steps":
                 network.steps = float(values[0])

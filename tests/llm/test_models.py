@@ -230,9 +230,9 @@ def test_training_leaves_no_token_out():
 def test_word_probabilities_sum_to_one():
     counts = np.arange(2000, 0, -1)
     network = recurrent_lm.GatedNetwork(counts[:recurrent_lm.HEAD].astype(float), 50, 7)
-    state = np.random.default_rng(0).normal(size=(1, recurrent_lm.HIDDEN)).astype(np.float32)
+    state = np.random.default_rng(0).normal(size=(recurrent_lm.HIDDEN, 1)).astype(np.float32)
     kinds = np.arange(recurrent_lm.HEAD + 2)
-    logs = network.log_probability(np.repeat(state, len(kinds), 0), kinds)
+    logs = network.log_probability(np.repeat(state.T, len(kinds), 0), kinds)
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -241,13 +241,13 @@ def test_gradients_equal_differences():
     network = recurrent_lm.GatedNetwork(np.ones(recurrent_lm.HEAD), 1, 1)
     network.weights = {k: rng.normal(0, 0.5, v.shape) for k, v in network.weights.items()}
     window = rng.integers(0, recurrent_lm.HEAD + 2, (5, 3))
-    begin = np.zeros((3, recurrent_lm.HIDDEN))
+    begin = np.zeros((recurrent_lm.HIDDEN, 3))
 
     def loss():
         state, total = begin, 0.0
         for now, then in zip(window, window[1:]):
-            state, _ = network.step(now, state)
-            total -= network.log_probability(state, then).sum()
+            state, _ = network.step(network.weights["enter"][now].T, state)
+            total -= network.log_probability(state.T, then).sum()
         return total
 
     slopes, _ = network.gradients(window, begin)
@@ -269,11 +269,11 @@ def test_state_is_carried_to_a_documents_end():
     kinds = rng.integers(0, recurrent_lm.HEAD + 2, sum(lengths))
     first = np.concatenate([[0], np.cumsum(lengths)])
     for k, got in enumerate(network.score(kinds, first)):
-        state, last, total = np.zeros((1, recurrent_lm.HIDDEN), np.float32), np.array([0]), 0.0
+        state, last, total = np.zeros((recurrent_lm.HIDDEN, 1), np.float32), np.array([0]), 0.0
         for kind in kinds[first[k]:first[k + 1]]:
-            state, _ = network.step(last, state)
+            state, _ = network.step(network.weights["enter"][last].T, state)
             last = np.array([kind])
-            total += network.log_probability(state, last)[0]
+            total += network.log_probability(state.T, last)[0]
         assert got == pytest.approx(total / math.log(10), rel=1e-4)
 
 

@@ -9,8 +9,10 @@ its sequences, and all lines of a slice of texts are decoded side by side.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -295,28 +297,39 @@ def field_spans(texts: pa.Array, field: ShapeField) -> list[list[tuple[str, int,
     cuts = np.append(first[np.append(True, first[1:] // BLOCK_WORDS != first[:-1] // BLOCK_WORDS)], len(line))
     labels = np.concatenate([field.decode(with_neighbours(shapes[a:b], line[a:b]), line[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
     first = np.flatnonzero((labels > 0) & np.append(True, (labels[1:] != labels[:-1]) | (line[1:] != line[:-1])))
-    for a in first.tolist():
+    # Characters before a find: bytes since its text's start, without those inside characters.
+    inside = np.flatnonzero((buffer & 0xC0) == 0x80)
+    owners = np.searchsorted(offsets, starts[first], "right") - 1
+    begins = offsets[owners]
+    before = starts[first] - begins - (np.searchsorted(inside, starts[first]) - np.searchsorted(inside, begins))
+    for a, text, start in zip(first.tolist(), owners.tolist(), before.tolist()):
         b = a
         while b + 1 < len(labels) and labels[b + 1] == labels[a] and line[b + 1] == line[a]:
             b += 1
         low = int(starts[a])
-        text = int(np.searchsorted(offsets, low, "right")) - 1
         found = buffer[low:int(ends[b])].tobytes().decode("utf-8", "replace")
         inner = found.strip(_TRIM)
         if inner:
-            before = buffer[int(offsets[text]):low]
-            start = int(((before & 0xC0) != 0x80).sum()) + len(found) - len(found.lstrip(_TRIM))
+            start += len(found) - len(found.lstrip(_TRIM))
             out[text].append((LABELS[labels[a]], start, start + len(inner)))
     return out
 
 
+def untouched(spans: list[tuple[str, int, int]], known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The ``spans`` that share no character with one of ``known``."""
+    known = sorted(known, key=lambda s: s[1])
+    starts = [s[1] for s in known]
+    reach = [0, *accumulate((s[2] for s in known), max)]  # furthest end of the first known ones
+    return [s for s in spans if reach[bisect_left(starts, s[2])] <= s[1]]
+
+
 def all_spans(texts: pa.Array, field: ShapeField) -> tuple[list, list]:
     """Per text the spans of the patterns, and these with the field's spans that
     touch none of them; both by kind and then start."""
     base = [pattern_spans(t) for t in strings(texts)]
     full = []
     for known, more in zip(base, field_spans(texts, field)):
-        more = [x for x in more if all(x[2] <= a or x[1] >= b for _, a, b in known)]
+        more = untouched(more, known)
         full.append(sorted(known + more, key=lambda x: (LABELS.index(x[0]), x[1])) if more else known)
     return base, full
 

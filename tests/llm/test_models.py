@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -164,6 +165,25 @@ def test_secrets_with_few_digits():
     assert found == [[("secret", 8, 28)]] * len(keys) + [[]] * len(plain)
 
 
+def test_spans_that_touch_no_known_one():
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        spans, known = ([("x", int(a), int(a + n)) for a, n in zip(rng.integers(0, 60, k), rng.integers(1, 9, k))] for k in rng.integers(0, 8, 2))
+        assert personal_data.untouched(spans, known) == [s for s in spans if all(s[2] <= a or s[1] >= b for _, a, b in known)]
+
+
+def test_time_grows_with_the_finds_of_a_long_text():
+    # Made-up addresses.
+    texts = ["é " + " ".join(f"mail user{k}.q7@host{k % 50}.example.org now" for k in range(n)) for n in (4000, 16000)]
+    field, took = personal_data.default_field(), []
+    for text in texts:
+        begin = time.process_time()
+        base, full = personal_data.all_spans(pa.array([text]), field)
+        took.append(time.process_time() - begin)
+        assert [text[a:b] for _, a, b in base[0]] == re.findall(r"user\S+", text)
+    assert took[1] < 10 * took[0]
+
+
 def test_query_of_personal_data(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for r in personal_data.document_personal_data(spark, sf001).collect():

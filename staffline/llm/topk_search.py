@@ -6,6 +6,10 @@ own digits call for, with carries, so that after a few thousand bitwise
 operations the binary digits of all rows' scores lie in bitmaps again. The top
 rows are then picked from the highest digit down, and once few are left, their
 scores are computed and ordered exactly.
+
+Vectors with a very large component would make the bitmaps of their whole block
+many times longer. They lie beside the bitmaps, and their scores are computed
+one by one in whole numbers of any size.
 """
 
 from __future__ import annotations
@@ -19,40 +23,51 @@ SCALE = 64
 TOP = 20
 BLOCK_ROWS = 1 << 16     # rows in one block of the index
 BLOCK_QUERIES = 256      # queries that one task asks a block
-LARGEST = 1 << 24        # beyond it a component counts as not finite
+LARGEST = 1 << 24        # vectors with a component from here on have no bitmaps
 FEW = 64                 # rows left that are scored one by one
 
-INDEX_SCHEMA = "dim int, block int, ids binary, vectors binary, low int, digits int, slices binary"
+INDEX_SCHEMA = "dim int, block int, ids binary, vectors binary, low int, digits int, slices binary, far_ids binary, far binary"
+
+
+def scaled(vector: Column, scale: int = SCALE) -> Column:
+    """``scale * x`` of every component; null if the vector is null or empty, or
+    if one of these is null or not finite."""
+    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < float("inf"), F.lit(False)))
+    return F.when(fine & (F.size(vector) > 0), F.transform(vector, lambda x: x.cast("double") * scale))
 
 
-def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
-    """``floor(scale * x)`` of every component; null if the vector or one of its
-    components is null, not finite or beyond 2**24."""
-    numbers = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
-    return F.when(fine & (F.size(vector) > 0), F.transform(numbers, lambda x: x.cast("int")))
+def _is_far(vectors: np.ndarray) -> np.ndarray:
+    return np.abs(vectors).max(-1) >= LARGEST
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.array(column.to_pylist(), np.int64)
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers of any size. One that a long can't hold
+    counts as the largest or smallest long."""
+    whole = np.frompyfunc(int, 1, 1)
+    scores = (whole(vectors) * whole(query)).sum(1)
+    return np.array([min(max(x, -1 << 63), (1 << 63) - 1) for x in scores], np.int64)
 
 
 def index_block(rows: pa.Table) -> pa.Table:
     """The index of one block: ids in order, the vectors, and their digit
-    bitmaps after the lowest value is taken off."""
+    bitmaps after the lowest value is taken off; far vectors apart."""
     rows = rows.sort_by("id")
-    ids, x = rows["id"].to_numpy(), _matrix(rows["vector"])
-    low = int(x.min())
-    digits = max(1, int(x.max() - low).bit_length())
+    ids, x = rows["id"].to_numpy(), np.floor(np.array(rows["vector"].to_pylist(), float))
+    is_far = _is_far(x)
+    far_ids, far = ids[is_far], x[is_far]
+    ids, x = ids[~is_far], x[~is_far].astype(np.int64)
+    low = int(x.min(initial=LARGEST))
+    digits = max(1, int(x.max(initial=low) - low).bit_length())
     padded = np.zeros((-(-len(ids) // 64) * 64, x.shape[1]), np.int64)
     padded[:len(ids)] = x - low
     bits = (padded.T[:, None, :] >> np.arange(digits)[None, :, None]) & 1
     slices = np.packbits(bits.astype(np.uint8), axis=-1, bitorder="little")
     row = [rows["dim"][0].as_py(), rows["block"][0].as_py(), ids.astype("<i8").tobytes(),
-           x.astype("<i4").tobytes(), low, digits, slices.tobytes()]
-    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.binary()]
+           x.astype("<i4").tobytes(), low, digits, slices.tobytes(),
+           far_ids.astype("<i8").tobytes(), far.astype("<f8").tobytes()]
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), *[pa.binary()] * 3]
     return pa.table([pa.array([v], t) for v, t in zip(row, kinds)],
-                    names=["dim", "block", "ids", "vectors", "low", "digits", "slices"])
+                    names=["dim", "block", "ids", "vectors", "low", "digits", "slices", "far_ids", "far"])
 
 
 def summed(levels: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -132,15 +147,28 @@ def _search(batches, top: int):
             slices = np.frombuffer(row["slices"], "<u8").reshape(row["dim"], row["digits"], -1)
             everyone = np.zeros(slices.shape[-1] * 64, np.uint8)
             everyone[:len(ids)] = 1
+            far_ids = np.frombuffer(row["far_ids"], "<i8")
+            far = np.frombuffer(row["far"], "<f8").reshape(len(far_ids), row["dim"])
             found = []
-            asked = np.array(row["queries"], np.int64)
-            for query_id, query in zip(row["query_ids"], asked):
-                mine = slice(*np.searchsorted(ids, [query_id, query_id + 1]))
-                everyone[mine] = 0
-                allowed = np.packbits(everyone, bitorder="little").view(np.uint64)
-                everyone[mine] = 1
-                rows, scores = best_rows(query, slices, allowed, vectors, top)
-                found.append((np.full(len(rows), query_id), ids[rows], scores))
+            asked = np.floor(np.array(row["queries"], float))
+            for query_id, query, is_far in zip(row["query_ids"], asked, _is_far(asked)):
+                if is_far:
+                    scored = [(ids, exact_scores(vectors, query))]
+                elif len(ids):
+                    mine = slice(*np.searchsorted(ids, [query_id, query_id + 1]))
+                    everyone[mine] = 0
+                    allowed = np.packbits(everyone, bitorder="little").view(np.uint64)
+                    everyone[mine] = 1
+                    rows, scores = best_rows(query.astype(np.int64), slices, allowed, vectors, top)
+                    scored = [(ids[rows], scores)]
+                else:
+                    scored = []
+                if len(far_ids):
+                    scored.append((far_ids, exact_scores(far, query)))
+                near_ids, scores = (np.concatenate(x) for x in zip(*scored))
+                best = np.lexsort((near_ids, ~scores))  # ~ turns the order around for every long
+                best = best[near_ids[best] != query_id][:top]
+                found.append((np.full(len(best), query_id), near_ids[best], scores[best]))
             parts = [np.concatenate(x).astype(np.int64) for x in zip(*found)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts], names=["query_id", "vec_id", "score"])
 
@@ -154,10 +182,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, scale: int =
     smaller vec_id, and rows with the query's own id are left out. Vectors that
     are null, empty or hold a null or not finite component take no part, and
     vectors of different length aren't compared. Fewer candidates than ``top``
-    give fewer rows.
+    give fewer rows. Queries that share a vec_id share one list, of the best
+    rows for any of them.
     """
     def numbers(df: DataFrame) -> DataFrame:
-        vector = whole_numbers(F.col("embedding"), scale)
+        vector = scaled(F.col("embedding"), scale)
         return (df.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
                 .where("vector is not null and id is not null").withColumn("dim", F.size("vector")))
 

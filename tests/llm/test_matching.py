@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 import numpy as np
@@ -135,6 +136,21 @@ def test_nearest_vectors(spark, block_rows):
     assert topk_search.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_nearest_vectors_with_very_large_components(spark):
+    rng = np.random.default_rng(5)
+    rows = [(k, (rng.normal(0, 1, 4) * (10.0 ** rng.integers(0, 12) if k % 7 == 0 else 1)).tolist()) for k in range(200)]
+    rows += [(300, [300_000.0, 0.0, 0.0, 0.0]), (301, [1e30, -1e30, 1e30, 0.0]), (302, [1e300, 0.0, 0.0, 0.0]), (303, [4e9] * 3)]
+    fine = {k: [math.floor(64 * x) for x in v] for k, v in rows}
+    want = {}
+    for q in [k for k in fine if k % 3 == 0]:
+        scores = [(-min(max(sum(a * b for a, b in zip(v, fine[q])), -1 << 63), (1 << 63) - 1), k)
+                  for k, v in fine.items() if k != q and len(v) == len(fine[q])]
+        want |= {(q, rank): (k, -s) for rank, (s, k) in enumerate(sorted(scores)[:7], 1)}
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = topk_search.nearest(frame, frame.where("vec_id % 3 = 0"), 7, block_rows=60, block_queries=30)
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in got.collect()} == want
+
+
 def test_nearest_embeddings(spark, sf01):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{sf01}/embeddings.parquet").collect()]
     got = topk_search.nearest_embeddings(spark, sf01)

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 SCALE = 64
 TOP = 20
-BLOCK_ROWS = 1 << 16     # rows in one block of the index
-BLOCK_QUERIES = 256      # queries that one task asks a block
+BLOCK_ROWS = 1 << 15     # rows in one block of the index
+BLOCK_QUERIES = 1 << 15  # queries that one task asks a block
 LARGEST = 1 << 24        # vectors with a component from here on have no bitmaps
 FEW = 64                 # rows left that are scored one by one
-
-INDEX_SCHEMA = "dim int, block int, ids binary, vectors binary, low int, digits int, slices binary, far_ids binary, far binary"
+SCORED_ROWS = 1 << 12    # rows that are scored in whole numbers of any size at once
 
 
 def scaled(vector: Column, scale: int = SCALE) -> Column:
@@ -36,38 +35,26 @@ def scaled(vector: Column, scale: int = SCALE) -> Column:
     return F.when(fine & (F.size(vector) > 0), F.transform(vector, lambda x: x.cast("double") * scale))
 
 
-def _is_far(vectors: np.ndarray) -> np.ndarray:
-    return np.abs(vectors).max(-1) >= LARGEST
-
-
 def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Inner products of whole numbers of any size. One that a long can't hold
     counts as the largest or smallest long."""
     whole = np.frompyfunc(int, 1, 1)
-    scores = (whole(vectors) * whole(query)).sum(1)
+    query = whole(query)
+    scores = [x for low in range(0, len(vectors), SCORED_ROWS) for x in (whole(vectors[low:low + SCORED_ROWS]) * query).sum(1)]
     return np.array([min(max(x, -1 << 63), (1 << 63) - 1) for x in scores], np.int64)
 
 
-def index_block(rows: pa.Table) -> pa.Table:
-    """The index of one block: ids in order, the vectors, and their digit
-    bitmaps after the lowest value is taken off; far vectors apart."""
-    rows = rows.sort_by("id")
-    ids, x = rows["id"].to_numpy(), np.floor(np.array(rows["vector"].to_pylist(), float))
-    is_far = _is_far(x)
-    far_ids, far = ids[is_far], x[is_far]
-    ids, x = ids[~is_far], x[~is_far].astype(np.int64)
-    low = int(x.min(initial=LARGEST))
-    digits = max(1, int(x.max(initial=low) - low).bit_length())
-    padded = np.zeros((-(-len(ids) // 64) * 64, x.shape[1]), np.int64)
-    padded[:len(ids)] = x - low
-    bits = (padded.T[:, None, :] >> np.arange(digits)[None, :, None]) & 1
-    slices = np.packbits(bits.astype(np.uint8), axis=-1, bitorder="little")
-    row = [rows["dim"][0].as_py(), rows["block"][0].as_py(), ids.astype("<i8").tobytes(),
-           x.astype("<i4").tobytes(), low, digits, slices.tobytes(),
-           far_ids.astype("<i8").tobytes(), far.astype("<f8").tobytes()]
-    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), *[pa.binary()] * 3]
-    return pa.table([pa.array([v], t) for v, t in zip(row, kinds)],
-                    names=["dim", "block", "ids", "vectors", "low", "digits", "slices", "far_ids", "far"])
+def digit_bitmaps(vectors: np.ndarray) -> np.ndarray:
+    """The index of one block: ``[d, b]`` is the bitmap of binary digit b of
+    component d, after the lowest value of all is taken off."""
+    low = int(vectors.min(initial=LARGEST))
+    digits = max(1, int(vectors.max(initial=low) - low).bit_length())
+    padded = np.zeros((vectors.shape[1], -(-len(vectors) // 64) * 64), np.int32)
+    padded[:, :len(vectors)] = vectors.T - low
+    slices = np.empty((len(padded), digits, padded.shape[1] // 64), np.uint64)
+    for digit in range(digits):
+        slices[:, digit] = np.packbits((padded >> digit & 1).astype(np.uint8), axis=-1, bitorder="little").view(np.uint64)
+    return slices
 
 
 def summed(levels: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -134,33 +121,39 @@ def best_rows(query: np.ndarray, slices: np.ndarray, allowed: np.ndarray, vector
     if len(edge) > FEW:
         edge = edge[:top]
     rows = np.append(inside, edge)
-    scores = vectors[rows] @ query
+    scores = vectors[rows].astype(np.int64) @ query
     order = np.lexsort((rows, -scores))[:top]
     return rows[order], scores[order]
 
 
-def _search(batches, top: int):
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids = np.frombuffer(row["ids"], "<i8")
-            vectors = np.frombuffer(row["vectors"], "<i4").reshape(len(ids), row["dim"]).astype(np.int64)
-            slices = np.frombuffer(row["slices"], "<u8").reshape(row["dim"], row["digits"], -1)
-            everyone = np.zeros(slices.shape[-1] * 64, np.uint8)
-            everyone[:len(ids)] = 1
-            far_ids = np.frombuffer(row["far_ids"], "<i8")
-            far = np.frombuffer(row["far"], "<f8").reshape(len(far_ids), row["dim"])
-            found = []
-            asked = np.floor(np.array(row["queries"], float))
-            for query_id, query, is_far in zip(row["query_ids"], asked, _is_far(asked)):
-                if is_far:
+def _vectors(table: pa.Table, column: str, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the rows that have one in ``column``, in order of their ids."""
+    lists = table[column].combine_chunks()
+    ids = table["id"].to_numpy()[lists.is_valid().to_numpy(zero_copy_only=False)]
+    order = np.argsort(ids, kind="stable")
+    return ids[order], lists.flatten().to_numpy().reshape(-1, dim)[order]
+
+
+def search_block(rows: pa.Table, asked: pa.Table, top: int) -> pa.Table:
+    """The best of a block's ``rows`` for each query of ``asked``."""
+    found = [np.zeros((3, 0), np.int64)]
+    if rows.num_rows and asked.num_rows:
+        dim = rows["dim"][0].as_py()
+        (ids, vectors), (far_ids, far) = _vectors(rows, "near", dim), _vectors(rows, "far", dim)
+        slices = digit_bitmaps(vectors)
+        everyone = np.zeros(slices.shape[-1] * 64, np.uint8)
+        everyone[:len(ids)] = 1
+        for column in ("near", "far"):
+            for query_id, query in zip(*_vectors(asked, column, dim)):
+                if column == "far":
                     scored = [(ids, exact_scores(vectors, query))]
                 elif len(ids):
-                    mine = slice(*np.searchsorted(ids, [query_id, query_id + 1]))
+                    mine = slice(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right"))
                     everyone[mine] = 0
                     allowed = np.packbits(everyone, bitorder="little").view(np.uint64)
                     everyone[mine] = 1
-                    rows, scores = best_rows(query.astype(np.int64), slices, allowed, vectors, top)
-                    scored = [(ids[rows], scores)]
+                    best, scores = best_rows(query.astype(np.int64), slices, allowed, vectors, top)
+                    scored = [(ids[best], scores)]
                 else:
                     scored = []
                 if len(far_ids):
@@ -168,9 +161,8 @@ def _search(batches, top: int):
                 near_ids, scores = (np.concatenate(x) for x in zip(*scored))
                 best = np.lexsort((near_ids, ~scores))  # ~ turns the order around for every long
                 best = best[near_ids[best] != query_id][:top]
-                found.append((np.full(len(best), query_id), near_ids[best], scores[best]))
-            parts = [np.concatenate(x).astype(np.int64) for x in zip(*found)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts], names=["query_id", "vec_id", "score"])
+                found.append(np.stack([np.full(len(best), query_id), near_ids[best], scores[best]]))
+    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, scale: int = SCALE,
@@ -186,24 +178,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, scale: int =
     rows for any of them.
     """
     def numbers(df: DataFrame) -> DataFrame:
-        vector = scaled(F.col("embedding"), scale)
-        return (df.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
-                .where("vector is not null and id is not null").withColumn("dim", F.size("vector")))
-
-    def blocks(df: DataFrame, size: int) -> int:
+        vector = F.col("vector")
+        is_near = F.forall(vector, lambda x: F.abs(x) < LARGEST)
+        return (df.select(F.col("vec_id").cast("long").alias("id"), scaled(F.col("embedding"), scale).alias("vector"))
+                .where("vector is not null and id is not null")
+                .select("id", F.size(vector).alias("dim"),
+                        F.when(is_near, F.transform(vector, lambda x: F.floor(x).cast("int"))).alias("near"),
+                        F.when(~is_near, F.transform(vector, whole)).alias("far")))
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < 1 << 53, F.floor(x).cast("double")).otherwise(x)
+
+    def parts(df: DataFrame, size: int) -> int:
         return max(1, -(-df.count() // size))
 
+    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("dim", "block", "part"))
+
+    # Every block meets every query: all rows are candidates. The queries, the far
+    # smaller side, go to the blocks; rows are sent again only for each further
+    # ``block_queries`` queries. The bitmaps are made where they are asked.
     rows, asked = numbers(vectors), numbers(queries)
-    n_rows, n_asked = blocks(rows, block_rows), blocks(asked, block_queries)
-    index = (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_rows)).cast("int"))
-             .groupBy("dim", "block").applyInArrow(index_block, INDEX_SCHEMA))
-    groups = (asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(n_asked)).cast("int"))
-              .groupBy("dim", "group").agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
-              .select("dim", "group", F.col("asked.id").alias("query_ids"), F.col("asked.vector").alias("queries")))
-    # Every block meets every group of queries: all rows are candidates.
-    pairs = (index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))))
-             .repartition(n_asked, "group").join(groups, ["dim", "group"]))
-    found = pairs.mapInArrow(lambda batches: _search(batches, top), "query_id long, vec_id long, score long")
+    n_blocks, n_parts = parts(vectors, block_rows), parts(queries, block_queries)
+    found = dealt(rows, "block", n_blocks, "part", n_parts).cogroup(dealt(asked, "part", n_parts, "block", n_blocks)).applyInArrow(
+        lambda own, other: search_block(own, other, top), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staffline.llm import decontamination, topk_search, url_filter
@@ -151,6 +153,24 @@ def test_nearest_vectors_with_very_large_components(spark):
     assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in got.collect()} == want
 
 
+def test_a_block_of_vectors_takes_little_memory():
+    rng = np.random.default_rng(7)
+    n, dim = topk_search.BLOCK_ROWS, 64
+    vectors = rng.normal(0, 64, (n, dim)).astype(np.int32)
+    table = lambda ids: pa.table({
+        "id": ids, "dim": pa.array([dim] * len(ids), pa.int32()), "near": pa.array(list(vectors[ids]), pa.list_(pa.int32())),
+        "far": pa.nulls(len(ids), pa.list_(pa.float64()))})
+    rows, asked = table(np.arange(n)), table(np.arange(0, n, n // 8))
+    tracemalloc.start()
+    try:
+        found = topk_search.search_block(rows, asked, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 8 * 5
+    assert peak < 64 << 20
+
+
 def test_nearest_embeddings(spark, sf01):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{sf01}/embeddings.parquet").collect()]
     got = topk_search.nearest_embeddings(spark, sf01)

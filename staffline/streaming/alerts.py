@@ -17,12 +17,14 @@ from staffline.sources.tables import SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of ``table`` arriving as Parquet files in ``folder`` (files named
-    by ``glob``, default ``<table>*.parquet``), with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}*.parquet")
+    """Rows of ``table`` arriving as Parquet in ``folder``, with the declared
+    schema. What ``glob`` names there (default ``<table>*.parquet``) may be
+    files or folders of part files, whatever these are called."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # The braces make a pattern of a plain name too: Spark takes a path without one for a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob or f'{table}*.parquet'}}}")
 
 
 def start_slow_request_alerts(

@@ -46,6 +46,22 @@ def test_slow_requests_stream_matches_batch(spark, sf01, store):
     assert_matches(jobs.stream_slow_requests(spark, sf01), sf01, logs.SLOW_REQUESTS_SQL)
 
 
+def _as_folders(spark, source, folder, *tables):
+    """Copies of the tables as folders of part files."""
+    for table in tables:
+        read_table(spark, source, table).repartition(3).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_change_stream_reads_a_table_stored_as_a_folder(spark, sf001, scratch):
+    folder = _as_folders(spark, sf001, os.path.join(scratch, "in"), "change_requests")
+    requests = alerts.table_stream(spark, folder, "change_requests", "change_requests.parquet")
+    out = os.path.join(scratch, "out")
+    requests.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ck")).trigger(
+        availableNow=True).start(out).awaitTermination()
+    assert spark.read.parquet(out).count() == read_table(spark, sf001, "change_requests").count()
+
+
 def test_slow_requests_stream_survives_restart(spark, odd, scratch):
     parts = _split(spark, odd, "performance_metrics", os.path.join(scratch, "parts"), 3)
     src = os.path.join(scratch, "src")

@@ -62,6 +62,12 @@ def test_change_stream_reads_a_table_stored_as_a_folder(spark, sf001, scratch):
     assert spark.read.parquet(out).count() == read_table(spark, sf001, "change_requests").count()
 
 
+def test_lockout_stream_reads_a_table_stored_as_a_folder(spark, sf001, store):
+    folder = _as_folders(spark, sf001, os.path.join(store, "in"), "login_attempts", "users")
+    got, want = (jobs.stream_login_lockouts(spark, d).collect() for d in (folder, sf001))
+    assert got and sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_slow_requests_stream_survives_restart(spark, odd, scratch):
     parts = _split(spark, odd, "performance_metrics", os.path.join(scratch, "parts"), 3)
     src = os.path.join(scratch, "src")

@@ -68,6 +68,11 @@ def test_lockout_stream_reads_a_table_stored_as_a_folder(spark, sf001, store):
     assert got and sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_slow_requests_stream_reads_a_table_stored_as_a_folder(spark, sf001, store):
+    folder = _as_folders(spark, sf001, os.path.join(store, "in"), "performance_metrics")
+    assert_matches(jobs.stream_slow_requests(spark, folder), sf001, logs.SLOW_REQUESTS_SQL)
+
+
 def test_slow_requests_stream_survives_restart(spark, odd, scratch):
     parts = _split(spark, odd, "performance_metrics", os.path.join(scratch, "parts"), 3)
     src = os.path.join(scratch, "src")

@@ -3,6 +3,7 @@ zero, spells that end before they start, and what stays after a stopped write.""
 
 import datetime as dt
 import json
+import os
 import random
 
 from pyspark.sql import Window
@@ -84,6 +85,23 @@ def test_a_stopped_write_leaves_the_old_version(spark, scratch, monkeypatch):
     assert versions.read_current(spark, scratch, "t").count() == 4
 
 
+def test_a_new_pointer_leaves_what_another_writer_has_begun(spark, scratch):
+    versions.write_version(spark.range(3), scratch, "t")
+    begun = os.path.join(scratch, "t", "_current", "_temporary", "0")
+    os.makedirs(begun)
+    versions.write_version(spark.range(4), scratch, "t")
+    assert os.path.isdir(begun)
+    assert versions.read_current(spark, scratch, "t").count() == 4
+
+
+def test_pointers_that_lie_side_by_side_still_count(spark, scratch):
+    folder = versions.write_folder(spark.range(5), scratch, "t")
+    spark.createDataFrame([("t", folder, 7)], versions.POINTER).write.json(os.path.join(scratch, "t", "_current"))
+    assert versions.read_current(spark, scratch, "t").count() == 5
+    versions.write_version(spark.range(6), scratch, "t")
+    assert versions.read_current(spark, scratch, "t").count() == 6
+
+
 def test_appended_rows_are_complete(spark, sf001, scratch, monkeypatch):
     monkeypatch.setattr(change_jobs, "_tables", lambda spark: scratch)
     new = change_jobs.insert_if_absent(spark, sf001)

@@ -121,9 +121,11 @@ FROM a GROUP BY 1
 
 def approx_daily_login_names(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day: exact distinct attempts and an HyperLogLog++ estimate of
-    distinct names tried (never above the attempts)."""
-    rows = attempts.select("id", "username", F.to_date("attempted_at").alias("day"))
-    out = rows.groupBy("day").agg(
-        F.count_distinct("id").alias("attempts"), F.approx_count_distinct("username", rsd).alias("approx_names")
-    )
+    distinct names tried (never above the attempts). The two are counted apart:
+    beside a distinct count, Spark would keep a sketch for every attempt, not
+    one for every day."""
+    day = F.to_date("attempted_at")
+    counts = attempts.groupBy(day.alias("day")).agg(F.count_distinct("id").alias("attempts"))
+    names = attempts.groupBy(day.alias("_day")).agg(F.approx_count_distinct("username", rsd).alias("approx_names"))
+    out = counts.join(names, F.col("day").eqNullSafe(F.col("_day")))
     return out.select("day", "attempts", F.least("approx_names", "attempts").cast("long").alias("approx_names"))

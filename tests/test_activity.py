@@ -1,4 +1,6 @@
+import datetime as dt
 import math
+import re
 
 import duckdb
 import pytest
@@ -144,6 +146,15 @@ def test_daily_login_names_within_five_percent(spark, sf01):
         assert abs(r.approx_names - exact[r.day]) <= 0.05 * exact[r.day] and r.approx_names <= r.attempts
 
 
+def test_daily_names_keep_a_sketch_for_each_day_only(spark):
+    rows = [(1, "a", None), (2, "b", dt.datetime(2026, 1, 1)), (2, "b", dt.datetime(2026, 1, 1)), (3, None, dt.datetime(2026, 1, 2))]
+    out = logs.approx_daily_login_names(spark.createDataFrame(rows, "id long, username string, attempted_at timestamp_ntz"))
+    assert {tuple(r) for r in out.collect()} == {(None, 1, 1), (dt.date(2026, 1, 1), 1, 1), (dt.date(2026, 1, 2), 1, 0)}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any(re.search(r"keys=\[[^\]]*\bid#", line) for line in sketches)
+
+
 def test_lockouts_split_path_equals_replay(spark, odd):
     users, attempts = read_table(spark, odd, "users"), read_table(spark, odd, "login_attempts")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -470,9 +470,9 @@ FROM s JOIN ok USING (emp_no)
 INSERT_ROWS_WITHOUT_UUID_SQL = f"""
 WITH r AS (SELECT seq, {int_sql(field_sql('emp_no'))} AS emp_no,
     CAST(round({amount_sql(field_sql('salary'))}, 2) AS DECIMAL(12,2)) AS salary,
-    CASE WHEN {has_sql('currency')} THEN {field_sql('currency')} ELSE 'USD' END AS currency,
+    coalesce({field_sql('currency')}, 'USD') AS currency,
     {date_sql(field_sql('from_date'))} AS from_date,
-    CASE WHEN {has_sql('to_date')} THEN {date_sql(field_sql('to_date'))} ELSE DATE '9999-12-31' END AS to_date,
+    coalesce({date_sql(field_sql('to_date'))}, DATE '9999-12-31') AS to_date,
     CASE WHEN {has_sql('salary_type')} THEN {field_sql('salary_type')} ELSE 'Base' END AS salary_type,
     CASE WHEN {has_sql('bonus')} THEN CAST(round({amount_sql(field_sql('bonus'))}, 2) AS DECIMAL(12,2)) ELSE 0.00 END AS bonus,
     CASE WHEN {has_sql('commission')} THEN CAST(round({amount_sql(field_sql('commission'))}, 2) AS DECIMAL(12,2)) ELSE 0.00 END AS commission

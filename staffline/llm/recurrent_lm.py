@@ -63,7 +63,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         kept.append((END[None], np.array([part.num_rows])))
         kept.append(np.unique(split_words(part.column("text"), NOT_SPACE).hashes, return_counts=True))
-        if len(kept) > 6:
+        if len(kept) > 20:
             kept = [merged()]
             if len(kept[0][0]) > 500_000:  # enough for one task's memory
                 yield rows(*kept.pop())

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staffline.llm import jaccard_join
@@ -91,6 +92,16 @@ def test_stored_documents(spark, sf001):
     check(rows, {r.doc_id: r.text for r in rows.collect()})
 
 
+def test_links_are_the_same_whichever_ngrams_count_as_common(spark, sf001, monkeypatch):
+    rows = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = {r.doc_id: r.text for r in rows.collect()}
+    found = np.unique(np.concatenate(list(jaccard_join.shingle_sets(pa.array(texts.values(), pa.string()), 4))))
+    ranks = np.random.default_rng(4).integers(1, 64, len(found)).astype(np.uint64)
+    for common in ((found[:0], ranks[:0]), (found, ranks)):
+        monkeypatch.setattr(jaccard_join, "common_shingles", lambda docs, size: common)
+        check(rows, texts)
+
+
 def test_tree_passes_over_no_possible_pair():
     rng = np.random.default_rng(0)
     points = rng.poisson(rng.integers(1, 20, 300)[:, None], (300, jaccard_join.GROUPS)).astype(np.int32)

@@ -173,24 +173,24 @@ class GatedNetwork:
     def log_probability(self, states: np.ndarray, kinds: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Natural log probability of each token after its state: of its class,
         and of the word in the class for the classes' own words. With ``slopes``
-        also adds the loss's gradients there, and returns that of the states."""
+        adds the loss's gradients there instead, and returns that of the states."""
         w = self.weights
         classes = (np.minimum(kinds // CLASS_WORDS, CLASSES) + (kinds == RARE)).astype(np.int16)
         order = np.argsort(classes, kind="stable")
-        states, kinds, classes = states[order], kinds[order], classes[order]
+        states, kinds, classes = states.take(order, 0, mode="clip"), kinds[order], classes[order]
         bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
 
-        def chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
-            # Log probability of each column's choice; the scores become the loss's slopes.
+        def chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray | None:
+            # Log probability of each column's choice, or with slopes the scores become the loss's.
             at = np.arange(len(choice))
             scores -= scores.max(0)
-            logs = scores[choice, at].astype(np.float64)
+            logs = scores[choice, at].astype(np.float64) if slopes is None else None
             np.exp(scores, out=scores)
             total = scores.sum(0)
-            if slopes is not None:
-                scores /= total
-                scores[choice, at] -= 1
-            return logs - np.log(total)
+            if slopes is None:
+                return logs - np.log(total)
+            scores /= total
+            scores[choice, at] -= 1
 
         scores = w["to_class"] @ states.T + w["class_bias"]
         logs = chosen(scores, classes)
@@ -202,8 +202,10 @@ class GatedNetwork:
             own = slice(bounds[c], bounds[c + 1])
             if own.start < own.stop:
                 scores = w["to_word"][c] @ states[own].T + w["word_bias"][c]
-                logs[own] += chosen(scores, kinds[own] - c * CLASS_WORDS)
-                if slopes is not None:
+                found = chosen(scores, kinds[own] - c * CLASS_WORDS)
+                if slopes is None:
+                    logs[own] += found
+                else:
                     slopes["to_word"][c] += scores @ states[own]
                     slopes["word_bias"][c] += scores.sum(1, keepdims=True)
                     back[own] += scores.T @ w["to_word"][c]
@@ -217,7 +219,7 @@ class GatedNetwork:
         first row is what was read last; each row predicts the next."""
         slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
         kinds = window[:-1].ravel()
-        entered = self.weights["enter"][kinds]
+        entered = self.weights["enter"].take(kinds, 0, mode="clip")  # without a check of every kind
         texts = [slice(at, at + window.shape[1]) for at in range(0, len(kinds), window.shape[1])]
         states, notes = np.empty((len(kinds), HIDDEN), state.dtype), []
         for own in texts:
@@ -227,21 +229,20 @@ class GatedNetwork:
         back = self.log_probability(states, window[1:].ravel(), slopes)
         later = np.zeros_like(state)
         d_carry = np.empty((3 * HIDDEN, window.shape[1]), state.dtype)
+        d_entered = np.empty((3 * HIDDEN, len(kinds)), state.dtype)
         for own, (before, keep, reset, new, carried) in zip(reversed(texts), reversed(notes)):
             later += back[own].T
             d_new = later * (1 - keep) * (1 - new * new)
             d_carry[:HIDDEN] = later * (before - new) * keep * (1 - keep)
             d_carry[HIDDEN:2 * HIDDEN] = d_new * carried * reset * (1 - reset)
             d_carry[2 * HIDDEN:] = d_new * reset
-            entered[own, :2 * HIDDEN] = d_carry[:2 * HIDDEN].T
-            entered[own, 2 * HIDDEN:] = d_new.T
+            d_entered[:2 * HIDDEN, own] = d_carry[:2 * HIDDEN]
+            d_entered[2 * HIDDEN:, own] = d_new
             slopes["carry"] += d_carry @ before.T
             later *= keep
             later += self.weights["carry"].T @ d_carry
-        order = np.argsort(kinds.astype(np.int16), kind="stable")
-        kinds = kinds[order]
-        first = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1]))
-        slopes["enter"][kinds[first]] = np.add.reduceat(entered[order], first)
+        for k, row in enumerate(d_entered):
+            slopes["enter"][:, k] = np.bincount(kinds, row, HEAD + 2)
         return slopes, state
 
     def fit(self, rows: Iterable[np.ndarray], rate: float = 0.01) -> int:
@@ -291,7 +292,7 @@ class GatedNetwork:
             stop = min(int(np.searchsorted(-going, -n, "right")), at + max(1, SCORED_TOKENS // n))
             read = np.concatenate([last[None, :n], kinds[start[:n] + np.arange(at, stop)[:, None]]])
             last = read[-1]
-            entered = self.weights["enter"][read[:-1]]
+            entered = self.weights["enter"].take(read[:-1], 0, mode="clip")
             states = np.empty((stop - at, n, HIDDEN), np.float32)
             state = state[:, :n]
             for entry, place in zip(entered, states):

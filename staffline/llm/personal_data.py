@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS, "secret")
 LABELLED_WORDS = 100_000  # the most labelled words that a model learns from
 BLOCK_WORDS = 200_000     # words whose lines are decoded at once
+SEARCH_BYTES = 1 << 18    # text searched at once; its words' features take over a hundred times as much
 
 # Local parts are looked for backwards from each @, so that long runs without
 # one cost nothing.
@@ -347,7 +348,8 @@ def personal_data(docs: DataFrame, field: ShapeField | None = None) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(field or default_field())
     as_rows = lambda found: [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found]
     fields = [StructField("base", ArrayType(SPAN)), StructField("spans", ArrayType(SPAN))]
-    return map_texts(docs, "text", fields, lambda texts: [as_rows(x) for x in all_spans(texts, shared.value)])
+    return map_texts(docs, "text", fields, lambda texts: [as_rows(x) for x in all_spans(texts, shared.value)],
+                     SEARCH_BYTES)
 
 
 def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -369,7 +371,7 @@ def without_personal_data(docs: DataFrame, field: ShapeField | None = None) -> D
         _, spans = all_spans(texts, shared.value)
         return [[t if t is None or not s else masked(t, s) for t, s in zip(texts.to_pylist(), spans)]]
 
-    made = map_texts(docs, "text", [StructField("clean", StringType())], work)
+    made = map_texts(docs, "text", [StructField("clean", StringType())], work, SEARCH_BYTES)
     return made.select(*[F.col("clean").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 

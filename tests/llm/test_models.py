@@ -184,6 +184,16 @@ def test_time_grows_with_the_finds_of_a_long_text():
     assert took[1] < 10 * took[0]
 
 
+def test_a_batch_is_searched_in_small_parts(spark, monkeypatch):
+    def spans(texts, field):
+        assert texts.nbytes < 1 << 19
+        return [[]] * len(texts), [[]] * len(texts)
+
+    monkeypatch.setattr(personal_data, "all_spans", spans)
+    docs = spark.createDataFrame([(k, "a " * 4096) for k in range(100)], "doc_id long, text string").coalesce(1)
+    assert personal_data.without_personal_data(docs, personal_data.ShapeField()).where("text is not null").count() == 100
+
+
 def test_query_of_personal_data(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for r in personal_data.document_personal_data(spark, sf001).collect():

@@ -43,7 +43,7 @@ SHARES = 4                 # rounds of a pass, each over other documents
 ROW_TOKENS = 600_000       # tokens that are cut into streams together
 SUMS = 64                  # tasks that add up the weights of a round before the last ones do
 SCORE_BYTES = 4 << 20
-SCORED_TOKENS = 100_000   # tokens whose states are kept at once in scoring
+SCORED_TOKENS = 16_000    # tokens whose states are kept at once in scoring
 
 END = np.uint64(1)         # stands for the end of a text among word hashes
 HEAD = CLASSES * CLASS_WORDS
@@ -134,8 +134,7 @@ class GatedNetwork:
     ``enter`` holds what each kind of token adds to the update gate, the reset
     gate and the new state; ``carry`` what the state adds. ``to_class`` and
     ``to_word`` turn a state into scores of classes and of a class's words.
-    A state that is carried on has one column per text, so that numpy works
-    along the texts; what is looked up or sorted has one row per token.
+    States are kept with one column per text or token, so that numpy works along them.
     """
 
     end = 0    # kind of a text's end
@@ -175,10 +174,12 @@ class GatedNetwork:
         and of the word in the class for the classes' own words. With ``slopes``
         adds the loss's gradients there instead, and returns that of the states."""
         w = self.weights
-        classes = (np.minimum(kinds // CLASS_WORDS, CLASSES) + (kinds == RARE)).astype(np.int16)
-        order = np.argsort(classes, kind="stable")
-        states, kinds, classes = states.take(order, 0, mode="clip"), kinds[order], classes[order]
-        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+        states = states.T
+        classes = np.minimum(kinds // CLASS_WORDS, CLASSES) + (kinds == RARE)
+        bounds = np.cumsum(np.bincount(classes, minlength=CLASSES + 1)[:CLASSES]).tolist()
+        # The classes' own words, class by class.
+        order = np.argsort(classes.astype(np.int16), kind="stable")[:bounds[-1]]
+        parts = [(c, slice(low, high)) for c, (low, high) in enumerate(zip([0, *bounds], bounds)) if low < high]
 
         def chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray | None:
             # Log probability of each column's choice, or with slopes the scores become the loss's.
@@ -189,60 +190,78 @@ class GatedNetwork:
             total = scores.sum(0)
             if slopes is None:
                 return logs - np.log(total)
-            scores /= total
+            scores *= 1 / total
             scores[choice, at] -= 1
 
-        scores = w["to_class"] @ states.T + w["class_bias"]
-        logs = chosen(scores, classes)
+        scores = w["to_class"] @ states
+        scores += w["class_bias"]
+        found = chosen(scores, classes)
         if slopes is not None:
-            slopes["to_class"] += scores @ states
+            slopes["to_class"] += scores @ states.T
             slopes["class_bias"] += scores.sum(1, keepdims=True)
-            back = scores.T @ w["to_class"]
-        for c in range(CLASSES):
-            own = slice(bounds[c], bounds[c + 1])
-            if own.start < own.stop:
-                scores = w["to_word"][c] @ states[own].T + w["word_bias"][c]
-                found = chosen(scores, kinds[own] - c * CLASS_WORDS)
-                if slopes is None:
-                    logs[own] += found
-                else:
-                    slopes["to_word"][c] += scores @ states[own]
-                    slopes["word_bias"][c] += scores.sum(1, keepdims=True)
-                    back[own] += scores.T @ w["to_word"][c]
-        found = logs if slopes is None else back
-        out = np.empty_like(found)
-        out[order] = found
-        return out
+            found = w["to_class"].T @ scores
+        own = states.take(order, 1, mode="clip")
+        scores = np.empty((CLASS_WORDS, len(order)), states.dtype)
+        for c, part in parts:
+            np.matmul(w["to_word"][c], own[:, part], out=scores[:, part])
+            scores[:, part] += w["word_bias"][c]
+        logs = chosen(scores, kinds[order] % CLASS_WORDS)
+        if slopes is None:
+            found[order] += logs
+            return found
+        back = np.empty_like(own)
+        if parts:
+            sums = np.add.reduceat(scores, [part.start for _, part in parts], 1)
+            slopes["word_bias"][[c for c, _ in parts], :, 0] += sums.T
+        for c, part in parts:
+            slopes["to_word"][c] += scores[:, part] @ own[:, part].T
+            np.matmul(w["to_word"][c].T, scores[:, part], out=back[:, part])
+        for row, more in zip(found, back):
+            row[order] += more
+        return found.T
 
     def gradients(self, window: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients over a window [time, text] and the state behind it. The
         first row is what was read last; each row predicts the next."""
         slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        kinds = window[:-1].ravel()
-        entered = self.weights["enter"].take(kinds, 0, mode="clip")  # without a check of every kind
-        texts = [slice(at, at + window.shape[1]) for at in range(0, len(kinds), window.shape[1])]
-        states, notes = np.empty((len(kinds), HIDDEN), state.dtype), []
-        for own in texts:
-            state, note = self.step(entered[own].T, state)
-            states[own] = state.T
-            notes.append(note)
-        back = self.log_probability(states, window[1:].ravel(), slopes)
+        kinds, n = window[:-1].ravel(), window.shape[1]
+        enter = np.ascontiguousarray(self.weights["enter"].T)
+        states, notes = np.empty((HIDDEN, window.size), state.dtype), []
+        states[:, :n] = state
+        for at in range(0, len(kinds), n):
+            state, note = self.step(enter.take(kinds[at:at + n], 1, mode="clip"), state)  # without a check of every kind
+            states[:, at + n:at + 2 * n] = state
+            notes.append((slice(at, at + n), *note))
+        back = self.log_probability(states[:, n:].T, window[1:].ravel(), slopes).T
         later = np.zeros_like(state)
-        d_carry = np.empty((3 * HIDDEN, window.shape[1]), state.dtype)
-        d_entered = np.empty((3 * HIDDEN, len(kinds)), state.dtype)
-        for own, (before, keep, reset, new, carried) in zip(reversed(texts), reversed(notes)):
-            later += back[own].T
-            d_new = later * (1 - keep) * (1 - new * new)
-            d_carry[:HIDDEN] = later * (before - new) * keep * (1 - keep)
-            d_carry[HIDDEN:2 * HIDDEN] = d_new * carried * reset * (1 - reset)
-            d_carry[2 * HIDDEN:] = d_new * reset
-            d_entered[:2 * HIDDEN, own] = d_carry[:2 * HIDDEN]
-            d_entered[2 * HIDDEN:, own] = d_new
-            slopes["carry"] += d_carry @ before.T
+        # Slopes of the new state, of both gates, and of what the old state adds to the new one.
+        found = np.empty((4, HIDDEN, len(kinds)), state.dtype)
+        entered, carried_on = found[:3].reshape(3 * HIDDEN, -1), found[1:].reshape(3 * HIDDEN, -1)
+        for own, before, keep, reset, new, carried in reversed(notes):
+            d_new, d_keep, d_reset, d_carried = found[:, :, own]
+            later += back[:, own]
+            part = 1 - keep
+            part *= later
+            np.multiply(new, new, out=d_new)
+            np.subtract(1, d_new, out=d_new)
+            d_new *= part
+            np.subtract(before, new, out=d_keep)
+            d_keep *= keep
+            d_keep *= part
+            np.multiply(d_new, reset, out=d_carried)
+            np.subtract(1, reset, out=d_reset)
+            d_reset *= carried
+            d_reset *= d_carried
             later *= keep
-            later += self.weights["carry"].T @ d_carry
-        for k, row in enumerate(d_entered):
-            slopes["enter"][:, k] = np.bincount(kinds, row, HEAD + 2)
+            later += self.weights["carry"].T @ carried_on[:, own]
+        slopes["carry"] += carried_on @ states[:, :-n].T
+        # Many tokens are of the last two kinds; products add theirs up faster.
+        for kind in (FREQUENT, RARE):
+            slopes["enter"][kind] = np.roll(entered @ (kinds == kind).astype(state.dtype), -HIDDEN)
+        words = np.flatnonzero(kinds < HEAD)
+        kinds = kinds[words]
+        for k, row in enumerate(entered.take(words, 1, mode="clip"), -HIDDEN):
+            slopes["enter"][:HEAD, k] = np.bincount(kinds, row, HEAD)
         return slopes, state
 
     def fit(self, rows: Iterable[np.ndarray], rate: float = 0.01) -> int:
@@ -281,6 +300,7 @@ class GatedNetwork:
         out = np.zeros(len(length))
         if not len(length):
             return out
+        enter = np.ascontiguousarray(self.weights["enter"].T)
         state = np.zeros((HIDDEN, len(length)), np.float32)
         last = np.zeros(len(length), np.int64) + self.end
         going = np.searchsorted(-length, -np.arange(length[0]), "left")  # texts that have a token there
@@ -292,28 +312,28 @@ class GatedNetwork:
             stop = min(int(np.searchsorted(-going, -n, "right")), at + max(1, SCORED_TOKENS // n))
             read = np.concatenate([last[None, :n], kinds[start[:n] + np.arange(at, stop)[:, None]]])
             last = read[-1]
-            entered = self.weights["enter"].take(read[:-1], 0, mode="clip")
-            states = np.empty((stop - at, n, HIDDEN), np.float32)
+            states = np.empty((HIDDEN, stop - at, n), np.float32)
             state = state[:, :n]
-            for entry, place in zip(entered, states):
-                state, _ = self.step(entry.T, state)
-                place[:] = state.T
-            kept.append((states.reshape(-1, HIDDEN), read[1:].ravel(), np.tile(order[:n], stop - at)))
+            for k, entered in enumerate(read[:-1]):
+                state, _ = self.step(enter.take(entered, 1, mode="clip"), state)
+                states[:, k] = state
+            kept.append((states.reshape(HIDDEN, -1), read[1:].ravel(), np.tile(order[:n], stop - at)))
             held += n * (stop - at)
             at = stop
             # States are kept only until their tokens are scored.
             if held >= SCORED_TOKENS or at == len(going):
-                states, targets, texts = (np.concatenate(x) for x in zip(*kept))
-                out += np.bincount(texts, self.log_probability(states, targets), len(out))
+                states, targets, texts = (np.concatenate(x, -1) for x in zip(*kept))
+                out += np.bincount(texts, self.log_probability(states.T, targets), len(out))
                 kept, held = [], 0
         return out / math.log(10)
 
 
 def with_ends(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, slots and kinds of all tokens, each text with its end, and each text's first token."""
-    found = split_words(texts, NOT_SPACE)
-    hashes = np.insert(found.hashes, found.first[1:], END)
-    first = found.first + np.arange(len(found.first))
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    found = [split_words(part.column("text"), NOT_SPACE) for part in slices(iter([batch]), "text")]
+    hashes = np.concatenate([np.insert(part.hashes, part.first[1:], END) for part in found])
+    first = np.append(0, np.cumsum(np.concatenate([np.diff(part.first) + 1 for part in found])))
     return hashes, *words.find(hashes), first
 
 
@@ -431,10 +451,8 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
                         .select("row.doc_id", *[f.name for f in fields])
                         .withColumn("id", F.monotonically_increasing_id()))
     # The counts of the other words come by a join; unseen words have none.
-    rare = (rows.select("id", F.explode("rare").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
-            .join(counts, "word", "left").groupBy("id")
-            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"),
-                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_more")))
+    rare = (rows.select("id", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("id")
+            .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"), F.count_if(F.col("n") > 0).alias("n_more")))
     more = F.coalesce("more", F.lit(0.0))
     return rows.join(rare, "id", "left").select(
         "doc_id", "n_tokens", (F.col("n_found") + F.coalesce("n_more", F.lit(0))).alias("n_known"),

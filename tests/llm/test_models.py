@@ -291,6 +291,34 @@ def test_gradients_equal_differences():
         assert slopes[name][at] == pytest.approx((high - low) / 2e-5, rel=1e-3)
 
 
+def test_gradients_of_words_without_a_place_in_the_classes():
+    rng = np.random.default_rng(2)
+    frequent, rare, hidden = recurrent_lm.FREQUENT, recurrent_lm.RARE, recurrent_lm.HIDDEN
+    network = recurrent_lm.GatedNetwork(np.ones(recurrent_lm.HEAD), 1, 1)
+    network.weights = {k: rng.normal(0, 0.5, v.shape) for k, v in network.weights.items()}
+    begin = np.zeros((hidden, 2))
+    for window in (np.array([[frequent, rare], [rare, frequent], [frequent, frequent]]),
+                   np.array([[frequent, 5], [5, rare], [40, 5], [rare, frequent]])):
+
+        def loss():
+            state, total = begin, 0.0
+            for now, then in zip(window, window[1:]):
+                state, _ = network.step(network.weights["enter"][now].T, state)
+                total -= network.log_probability(state.T, then).sum()
+            return total
+
+        slopes, _ = network.gradients(window, begin)
+        for kind in np.unique(window[:-1]):
+            for at in ((kind, 0), (kind, hidden), (kind, 3 * hidden - 1)):
+                weight = network.weights["enter"]
+                weight[at] += 1e-5
+                high = loss()
+                weight[at] -= 2e-5
+                low = loss()
+                weight[at] += 1e-5
+                assert slopes["enter"][at] == pytest.approx((high - low) / 2e-5, rel=1e-3, abs=1e-8)
+
+
 def test_state_is_carried_to_a_documents_end():
     network = recurrent_lm.GatedNetwork(np.ones(recurrent_lm.HEAD), 1, 1)
     network.end = 0
